@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.plans import explore
+from ratingkit.plans import explore, splits
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "profile_columns": explore.profile_columns,
@@ -33,6 +33,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_activity_histogram": explore.user_activity_histogram,
     "smooth_trend": explore.smooth_trend,
     "enrich_ratings": explore.enrich_ratings,
+    "stratified_split": splits.stratified_split,
+    "holdout_split": splits.holdout_split,
+    "holdout_yearly_report": splits.holdout_yearly_report,
+    "train_test_split": splits.train_test_split,
+    "stratified_folds": splits.stratified_folds,
+    "repair_folds": splits.repair_folds,
 }
 
 

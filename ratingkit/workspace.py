@@ -80,3 +80,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder of this application and read it back.
+
+    Used where one result feeds several later steps: it is computed once, its
+    lineage is cut, and the planner sees its real size.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{app_folder(spark)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
