@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.plans import explore, splits
+from ratingkit.plans import explore, models, splits
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "profile_columns": explore.profile_columns,
@@ -39,6 +39,20 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "train_test_split": splits.train_test_split,
     "stratified_folds": splits.stratified_folds,
     "repair_folds": splits.repair_folds,
+    "global_mean_model": models.global_mean_model,
+    "movie_effect_model": models.movie_effect_model,
+    "user_effect_model": models.user_effect_model,
+    "genre_effect_model": models.genre_effect_model,
+    "hour_effect_model": models.hour_effect_model,
+    "week_effect_model": models.week_effect_model,
+    "year_effect_model": models.year_effect_model,
+    "regularized_model": models.regularized_model,
+    "predict_ratings": models.predict_ratings,
+    "score_bias_models": models.score_bias_models,
+    "cross_validate_penalty": models.cross_validate_penalty,
+    "select_penalty": models.select_penalty,
+    "evaluate_holdout": models.evaluate_holdout,
+    "model_leaderboard": models.model_leaderboard,
 }
 
 

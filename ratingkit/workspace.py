@@ -94,3 +94,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = f"{app_folder(spark)}/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_MEMO: dict[tuple, object] = {}
+
+
+def memo(spark: SparkSession, name: str, params: dict, build: Callable[[], object]) -> object:
+    """Build a value (typically a set of stored tables) once per application and parameters."""
+    key = (spark.sparkContext.applicationId, name, json.dumps(params, sort_keys=True, default=str))
+    with _LOCK:
+        if key in _MEMO:
+            return _MEMO[key]
+    value = build()
+    with _LOCK:
+        _MEMO[key] = value
+    return value
