@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.plans import explore, models, splits
+from ratingkit.plans import data, explore, models, splits
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "profile_columns": explore.profile_columns,
@@ -53,6 +53,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "select_penalty": models.select_penalty,
     "evaluate_holdout": models.evaluate_holdout,
     "model_leaderboard": models.model_leaderboard,
+    "ingest_rating_lines": data.ingest_rating_lines,
+    "ingest_movie_lines": data.ingest_movie_lines,
+    "upsert_movie_catalog": data.upsert_movie_catalog,
+    "current_ratings": data.current_ratings,
+    "merge_rating_drop": data.merge_rating_drop,
+    "rating_quality_report": data.rating_quality_report,
+    "approx_cardinality": data.approx_cardinality,
+    "approx_rating_quantiles": data.approx_rating_quantiles,
+    "approx_movie_activity_quantiles": data.approx_movie_activity_quantiles,
 }
 
 
