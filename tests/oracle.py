@@ -3,43 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-import importlib
 import math
 from collections import Counter
-from importlib import resources
 
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TABLES = ("rating_log", "rating_lines", "movies", "movie_lines")
-
-
-SQL_MODULES = ("ratingkit.plans.splits_sql", "ratingkit.plans.models_sql", "ratingkit.plans.data_sql",
-               "ratingkit.plans.clustering_sql")
-
+from ratingkit.plans.reference import reference_sql
 
-def _constant(name: str) -> str | None:
-    for mod in SQL_MODULES:
-        try:
-            m = importlib.import_module(mod)
-        except ModuleNotFoundError:
-            continue
-        value = getattr(m, f"{name.upper()}_SQL", None)
-        if value is not None:
-            return value
-    return None
-
-
-def reference_sql(name: str) -> str:
-    f = resources.files("ratingkit.plans").joinpath("sql", f"{name}.sql")
-    if f.is_file():
-        return f.read_text()
-    return _constant(name)
+TABLES = ("rating_log", "rating_lines", "movies", "movie_lines")
 
 
 def has_reference_sql(name: str) -> bool:
-    return resources.files("ratingkit.plans").joinpath("sql", f"{name}.sql").is_file() or _constant(name) is not None
+    return reference_sql(name) is not None
 
 
 def _norm_value(v, digits: int):
