@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.plans import data, explore, models, splits
+from ratingkit.plans import clustering, data, explore, models, splits
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "profile_columns": explore.profile_columns,
@@ -62,6 +62,19 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_cardinality": data.approx_cardinality,
     "approx_rating_quantiles": data.approx_rating_quantiles,
     "approx_movie_activity_quantiles": data.approx_movie_activity_quantiles,
+    "popular_core": clustering.popular_core,
+    "movie_labels": clustering.movie_labels,
+    "double_center": clustering.double_center,
+    "movie_distances": clustering.movie_distances,
+    "hierarchical_clusters": clustering.hierarchical_clusters,
+    "cut_tree": clustering.cut_tree,
+    "kmeans_movies": clustering.kmeans_movies,
+    "cluster_members": clustering.cluster_members,
+    "high_variance_users": clustering.high_variance_users,
+    "heatmap_cells": clustering.heatmap_cells,
+    "heatmap_order": clustering.heatmap_order,
+    "core_rating_matrix": clustering.core_rating_matrix,
+    "item_clustering_report": clustering.item_clustering_report,
 }
 
 
