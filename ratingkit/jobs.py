@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.plans import clustering, data, explore, models, splits
+from ratingkit.plans import clustering, data, explore, factors, models, splits
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "profile_columns": explore.profile_columns,
@@ -75,6 +75,17 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "heatmap_order": clustering.heatmap_order,
     "core_rating_matrix": clustering.core_rating_matrix,
     "item_clustering_report": clustering.item_clustering_report,
+    "residual_triples": factors.residual_triples,
+    "read_triples": factors.read_triples,
+    "export_holdout_triples": factors.export_holdout_triples,
+    "tune_factors": factors.tune_factors,
+    "fit_factors": factors.fit_factors,
+    "predict_residuals": factors.predict_residuals,
+    "predict_hybrid": factors.predict_hybrid,
+    "evaluate_hybrid": factors.evaluate_hybrid,
+    "fit_factors_raw": factors.fit_factors_raw,
+    "prediction_file_roundtrip": factors.prediction_file_roundtrip,
+    "hybrid_factorization_report": factors.hybrid_factorization_report,
 }
 
 
