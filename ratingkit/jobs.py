@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingkit.plans import clustering, data, explore, factors, models, splits
+from ratingkit.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "profile_columns": explore.profile_columns,
@@ -86,6 +87,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fit_factors_raw": factors.fit_factors_raw,
     "prediction_file_roundtrip": factors.prediction_file_roundtrip,
     "hybrid_factorization_report": factors.hybrid_factorization_report,
+    "stream_rating_ingest": streams.stream_rating_ingest,
+    "stream_current_ratings": streams.stream_current_ratings,
+    "stream_hourly_counts": streams.stream_hourly_counts,
+    "stream_daily_counts": streams.stream_daily_counts,
+    "stream_movie_running_stats": streams.stream_movie_running_stats,
+    "stream_late_arrivals": streams.stream_late_arrivals,
 }
 
 

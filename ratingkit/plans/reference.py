@@ -15,7 +15,7 @@ SQL_MODULES = (
     "ratingkit.plans.models_sql",
     "ratingkit.plans.data_sql",
     "ratingkit.plans.clustering_sql",
-    "ratingkit.plans.factors_sql",
+    "ratingkit.streaming.streams_sql",
 )
 
 
