@@ -7,10 +7,11 @@ gathered into one row, and the work spreads over users as the data grows.
 * distances come from a self-join of the cells on ``user_id``; a core user has
   at most one cell per core movie, so each user emits a bounded number of
   pairs, which partial aggregation sums before the shuffle;
-* complete linkage runs as a sequence of small Spark steps over the table of
-  cluster-to-cluster linkages; each step reads the closest pair (one row) and
-  rewrites the linkages of the merged cluster; each new table is checkpointed
-  to the session's checkpoint folder, so the lineage never grows;
+* complete linkage runs in rounds of small Spark steps over the table of
+  cluster-to-cluster linkages; each round finds the next merges that cannot
+  interact, reads them (at most one row per cluster) and rewrites the linkages
+  of the merged clusters; each new table is checkpointed to the session's
+  checkpoint folder, so the lineage never grows;
 * k-means is Lloyd's algorithm on the long form: centres are long tables of
   (cluster, user, value), and distances use ``|x|^2 + |c|^2 - 2 x.c`` with the
   dot products from a join on ``user_id``.
@@ -105,12 +106,17 @@ def complete_linkage(distances: DataFrame, a: str, b: str, items: DataFrame) ->
     its smallest id; each step merges the pair with the smallest linkage, ties
     going to the smallest (left, right) names.
 
+    Merges are made in rounds.  Sort the linkages by (linkage, left, right)
+    and take the longest prefix whose pairs share no cluster: every other
+    linkage of those clusters sorts after the prefix, and merging only raises
+    a linkage, so the prefix pairs are exactly the next merges, in order.
+
     Returns the merges (step, left, right, height, size) and the leaves
     (id, leaf_path), where sorting leaves by ``leaf_path`` gives the
     dendrogram's leaf order.
     """
     spark = distances.sparkSession
-    workspace.checkpoint_root(distances.sparkSession)
+    workspace.checkpoint_root(spark)
     links = workspace.store(
         distances.select(
             F.col(a).alias("ca"),
@@ -122,28 +128,26 @@ def complete_linkage(distances: DataFrame, a: str, b: str, items: DataFrame) ->
         "linkage",
     )
     leaves = items.select("id", F.col("id").alias("cluster"), F.array().cast("array<int>").alias("leaf_path"))
-    k = items.count()
+    remaining = items.count() - 1
+    done = 0
     merges = []
-    for step in range(1, k):
-        best = links.agg(F.min(F.struct("d", "ca", "cb", "na", "nb")).alias("m")).select("m.*")
-        row = best.first()
-        ca, cb, na, nb = row["ca"], row["cb"], row["na"], row["nb"]
-        merges.append(
-            best.select(
-                F.lit(step).alias("step"),
-                F.col("ca").alias("left"),
-                F.col("cb").alias("right"),
-                F.col("d").alias("height"),
-                (F.col("na") + F.col("nb")).cast("int").alias("size"),
-            )
-        )
-        links = _merge_links(links, ca, cb, na + nb).checkpoint()
-        in_pair = F.col("cluster").isin(ca, cb)
-        side = F.array(F.when(F.col("cluster") == ca, 0).otherwise(1))
+    while done < remaining:
+        accepted = _round_merges(links, done)
+        picked = accepted.collect()
+        merges.append(accepted)
+        done += len(picked)
+        rename = F.create_map(*[x for r in picked for x in (F.lit(r["right"]), F.lit(r["left"]))])
+        side = F.create_map(*[x for r in picked for x in (F.lit(r["left"]), F.lit(0), F.lit(r["right"]), F.lit(1))])
+        size = F.create_map(*[x for r in picked for x in (F.lit(r["left"]), F.lit(r["size"]), F.lit(r["right"]), F.lit(r["size"]))])
+        if done < remaining:
+            links = _merge_round(links, rename, size).checkpoint()
+        bit = F.element_at(side, F.col("cluster"))
         leaves = leaves.select(
             "id",
-            F.when(in_pair, F.lit(ca)).otherwise(F.col("cluster")).alias("cluster"),
-            F.when(in_pair, F.concat(side, F.col("leaf_path"))).otherwise(F.col("leaf_path")).alias("leaf_path"),
+            F.coalesce(F.element_at(rename, F.col("cluster")), F.col("cluster")).alias("cluster"),
+            F.when(bit.isNotNull(), F.concat(F.array(bit), F.col("leaf_path"))).otherwise(F.col("leaf_path")).alias(
+                "leaf_path"
+            ),
         )
     if merges:
         merged = merges[0]
@@ -156,27 +160,48 @@ def complete_linkage(distances: DataFrame, a: str, b: str, items: DataFrame) ->
     return merged, leaves
 
 
-def _merge_links(links: DataFrame, ca, cb, size: int) -> DataFrame:
-    """Linkages after clusters ``ca < cb`` merge into ``ca``: the largest of the two linkages to every other cluster."""
-    touches = F.col("ca").isin(ca, cb) | F.col("cb").isin(ca, cb)
-    keep = links.where(~touches)
-    touched = links.where(touches & ~((F.col("ca") == ca) & (F.col("cb") == cb)))
-    first_in = F.col("ca").isin(ca, cb)
-    other = touched.select(
-        F.when(first_in, F.col("cb")).otherwise(F.col("ca")).alias("o"),
-        F.when(first_in, F.col("nb")).otherwise(F.col("na")).alias("no"),
-        "d",
+def _round_merges(links: DataFrame, done: int) -> DataFrame:
+    """The merges of one round, numbered from ``done + 1``."""
+    key = F.struct("d", "ca", "cb")
+    first = (
+        links.select(F.explode(F.array("ca", "cb")).alias("c"), key.alias("k"))
+        .groupBy("c")
+        .agg(F.min("k").alias("first"))
+    )
+    fa = first.select(F.col("c").alias("ca"), F.col("first").alias("fa"))
+    fb = first.select(F.col("c").alias("cb"), F.col("first").alias("fb"))
+    flagged = links.join(fa, "ca").join(fb, "cb").withColumn("k", key)
+    clean = (F.col("k") == F.col("fa")) & (F.col("k") == F.col("fb"))
+    stop = flagged.where(~clean).agg(F.min("k")).scalar()
+    chosen = flagged.where(clean & (stop.isNull() | (F.col("k") < stop)))
+    order = Window.orderBy("d", "ca", "cb")
+    return chosen.select(
+        (F.row_number().over(order) + done).cast("int").alias("step"),
+        F.col("ca").alias("left"),
+        F.col("cb").alias("right"),
+        F.col("d").alias("height"),
+        (F.col("na") + F.col("nb")).cast("int").alias("size"),
+    )
+
+
+def _merge_round(links: DataFrame, rename: Column, size: Column) -> DataFrame:
+    """Linkages after a round: names mapped to the merged clusters, the largest linkage kept per new pair."""
+    ra = F.coalesce(F.element_at(rename, F.col("ca")), F.col("ca"))
+    rb = F.coalesce(F.element_at(rename, F.col("cb")), F.col("cb"))
+    sa = F.coalesce(F.element_at(size, F.col("ca")), F.col("na"))
+    sb = F.coalesce(F.element_at(size, F.col("cb")), F.col("nb"))
+    renamed = links.select(ra.alias("ra"), rb.alias("rb"), "d", sa.alias("sa"), sb.alias("sb")).where(
+        F.col("ra") != F.col("rb")
     )
-    joined = other.groupBy("o").agg(F.max("d").alias("d"), F.first("no").alias("no"))
-    new_first = F.lit(ca) < F.col("o")
-    fresh = joined.select(
-        F.least(F.lit(ca), F.col("o")).alias("ca"),
-        F.greatest(F.lit(ca), F.col("o")).alias("cb"),
+    first_low = F.col("ra") < F.col("rb")
+    oriented = renamed.select(
+        F.least("ra", "rb").alias("ca"),
+        F.greatest("ra", "rb").alias("cb"),
         "d",
-        F.when(new_first, F.lit(size)).otherwise(F.col("no")).alias("na"),
-        F.when(new_first, F.col("no")).otherwise(F.lit(size)).alias("nb"),
+        F.when(first_low, F.col("sa")).otherwise(F.col("sb")).alias("na"),
+        F.when(first_low, F.col("sb")).otherwise(F.col("sa")).alias("nb"),
     )
-    return keep.unionByName(fresh)
+    return oriented.groupBy("ca", "cb").agg(F.max("d").alias("d"), F.first("na").alias("na"), F.first("nb").alias("nb"))
 
 
 def cut_tree(merges: DataFrame, items: DataFrame, groups: int = 5) -> DataFrame:
