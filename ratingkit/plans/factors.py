@@ -105,7 +105,10 @@ def _training_residuals(spark: SparkSession, folder: str) -> DataFrame:
 def tuning(spark: SparkSession, folder: str) -> list[tuple[int, float, float]]:
     def build():
         rows = _training_residuals(spark, folder)
-        return factors.tune(rows, "residual", RANKS, REGS, TUNE_ITERATIONS, SEED, FOLDS, _blocks(spark))
+        # All grid points of a fold are fitted at once; each fit alone leaves executors idle between stages.
+        return factors.tune(
+            rows, "residual", RANKS, REGS, TUNE_ITERATIONS, SEED, FOLDS, _blocks(spark), parallelism=len(RANKS) * len(REGS)
+        )
 
     return workspace.memo(spark, "factor_tuning", {"folder": folder}, build)
 
