@@ -72,7 +72,5 @@ def cross_validate(
 def select_penalty(cv: DataFrame) -> DataFrame:
     """Plain mean of the fold RMSEs per penalty; the smallest mean wins, ties to the smaller penalty."""
     means = cv.groupBy("lam").agg(F.avg("rmse").alias("mean_rmse"))
-    best = means.agg(F.min(F.struct("mean_rmse", "lam")).alias("_best"))
-    return means.crossJoin(F.broadcast(best)).select(
-        "lam", "mean_rmse", (F.col("lam") == F.col("_best.lam")).alias("is_best")
-    )
+    best_lam = means.agg(F.min(F.struct("mean_rmse", "lam"))["lam"]).scalar()
+    return means.select("lam", "mean_rmse", (F.col("lam") == best_lam).alias("is_best"))

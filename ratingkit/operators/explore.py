@@ -80,18 +80,14 @@ def _with_year(rows: DataFrame) -> DataFrame:
 
 def yearly_spread(rows: DataFrame) -> DataFrame:
     """Yearly mean against the overall mean, both rounded half-even to two places before subtracting."""
-    overall = rows.agg(F.avg("rating").alias("overall"))
+    overall = rows.agg(F.avg("rating")).scalar()
     by_year = _with_year(rows).groupBy("year").agg(F.avg("rating").alias("avg"), F.count(F.lit(1)).alias("n"))
-    return (
-        by_year.crossJoin(F.broadcast(overall))
-        .select(
-            "year",
-            F.bround("avg", 2).alias("average"),
-            "n",
-            F.bround("overall", 2).alias("overall_average"),
-        )
-        .withColumn("spread", F.col("average") - F.col("overall_average"))
-    )
+    return by_year.select(
+        "year",
+        F.bround("avg", 2).alias("average"),
+        "n",
+        F.bround(overall, 2).alias("overall_average"),
+    ).withColumn("spread", F.col("average") - F.col("overall_average"))
 
 
 def rating_distribution_by_year(rows: DataFrame) -> DataFrame:
@@ -99,11 +95,11 @@ def rating_distribution_by_year(rows: DataFrame) -> DataFrame:
 
 
 def yearly_average(rows: DataFrame) -> DataFrame:
-    overall = rows.agg(F.avg("rating").alias("overall"))
+    overall = rows.agg(F.avg("rating")).scalar()
     by_year = _with_year(rows).groupBy("year").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n")
     )
-    return by_year.crossJoin(F.broadcast(overall)).select("year", "avg_rating", "n", "overall")
+    return by_year.select("year", "avg_rating", "n", overall.alias("overall"))
 
 
 def per_movie_totals(rows: DataFrame) -> DataFrame:

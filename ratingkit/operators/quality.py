@@ -64,11 +64,16 @@ def rating_quality_report(log: DataFrame, movies: DataFrame) -> DataFrame:
         F.sum("rerated").alias("rerated"),
         F.sum(F.when(F.col("_known").isNull(), F.col("total")).otherwise(0)).alias("unknown_movie"),
     )
-    both = direct.crossJoin(tallies)
+    return _stack(direct).unionByName(_stack(tallies))
+
+
+def _stack(one_row: DataFrame) -> DataFrame:
+    """A one-row table of counts as (check, n) rows, in the order of ``CHECKS``."""
+    names = [c for c in CHECKS if c in one_row.columns]
     stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("n")) for c in CHECKS])
+        F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("n")) for c in names])
     ).alias("s")
-    return both.select(stacked).select("s.check", "s.n")
+    return one_row.select(stacked).select("s.check", "s.n")
 
 
 def failing_checks(report: DataFrame) -> list[str]:
