@@ -217,8 +217,8 @@ def cross_validate_penalty(
     for start in range(0, len(missing), folds_per_pass):
         todo = missing[start : start + folds_per_pass]
         result = crossval.cross_validate(base, lams, todo, store=workspace.store)
-        for f in todo:
-            result.where(F.col("cv_fold") == f).drop("cv_fold").write.mode("overwrite").parquet(f"{root}/cv_fold={f}")
+        # One write for all folds of the pass; dynamic overwrite leaves folds stored earlier in place.
+        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cv_fold").parquet(root)
     return spark.read.parquet(root).select(F.col("cv_fold").cast("int").alias("cv_fold"), "lam", "rmse", "n")
 
 
