@@ -132,13 +132,24 @@ def complete_linkage(distances: DataFrame, a: str, b: str, items: DataFrame) ->
     done = 0
     merges = []
     while done < remaining:
-        accepted = _round_merges(links, done)
-        picked = accepted.collect()
-        merges.append(accepted)
+        picked = _round_merges(links)
+        steps = F.create_map(
+            *[x for i, (_, ca, cb, _) in enumerate(picked) for x in (F.array(F.lit(ca), F.lit(cb)), F.lit(done + i + 1))]
+        )
+        step = F.element_at(steps, F.array("ca", "cb"))
+        merges.append(
+            links.where(step.isNotNull()).select(
+                step.cast("int").alias("step"),
+                F.col("ca").alias("left"),
+                F.col("cb").alias("right"),
+                F.col("d").alias("height"),
+                (F.col("na") + F.col("nb")).cast("int").alias("size"),
+            )
+        )
         done += len(picked)
-        rename = F.create_map(*[x for r in picked for x in (F.lit(r["right"]), F.lit(r["left"]))])
-        side = F.create_map(*[x for r in picked for x in (F.lit(r["left"]), F.lit(0), F.lit(r["right"]), F.lit(1))])
-        size = F.create_map(*[x for r in picked for x in (F.lit(r["left"]), F.lit(r["size"]), F.lit(r["right"]), F.lit(r["size"]))])
+        rename = F.create_map(*[x for _, ca, cb, _ in picked for x in (F.lit(cb), F.lit(ca))])
+        side = F.create_map(*[x for _, ca, cb, _ in picked for x in (F.lit(ca), F.lit(0), F.lit(cb), F.lit(1))])
+        size = F.create_map(*[x for _, ca, cb, n in picked for x in (F.lit(ca), F.lit(n), F.lit(cb), F.lit(n))])
         if done < remaining:
             links = _merge_round(links, rename, size).checkpoint()
         bit = F.element_at(side, F.col("cluster"))
@@ -160,28 +171,34 @@ def complete_linkage(distances: DataFrame, a: str, b: str, items: DataFrame) ->
     return merged, leaves
 
 
-def _round_merges(links: DataFrame, done: int) -> DataFrame:
-    """The merges of one round, numbered from ``done + 1``."""
+def _round_merges(links: DataFrame) -> list[tuple]:
+    """The (linkage, left, right, size) of the next merges, in order.
+
+    Each cluster's linkages are ranked by (linkage, left, right).  A pair is
+    in the prefix when it ranks first for both of its clusters and sorts
+    before the smallest second-ranked linkage of any cluster, which is where
+    the first pair sharing a cluster with an earlier one sits.
+    """
     key = F.struct("d", "ca", "cb")
-    first = (
-        links.select(F.explode(F.array("ca", "cb")).alias("c"), key.alias("k"))
-        .groupBy("c")
-        .agg(F.min("k").alias("first"))
-    )
-    fa = first.select(F.col("c").alias("ca"), F.col("first").alias("fa"))
-    fb = first.select(F.col("c").alias("cb"), F.col("first").alias("fb"))
-    flagged = links.join(fa, "ca").join(fb, "cb").withColumn("k", key)
-    clean = (F.col("k") == F.col("fa")) & (F.col("k") == F.col("fb"))
-    stop = flagged.where(~clean).agg(F.min("k")).scalar()
-    chosen = flagged.where(clean & (stop.isNull() | (F.col("k") < stop)))
-    order = Window.orderBy("d", "ca", "cb")
-    return chosen.select(
-        (F.row_number().over(order) + done).cast("int").alias("step"),
-        F.col("ca").alias("left"),
-        F.col("cb").alias("right"),
-        F.col("d").alias("height"),
-        (F.col("na") + F.col("nb")).cast("int").alias("size"),
+    ends = links.select(F.explode(F.array("ca", "cb")).alias("c"), key.alias("k"), (F.col("na") + F.col("nb")).alias("n"))
+    # A cluster has one linkage per other cluster, so each window group is bounded by the cluster count.
+    ranked = ends.withColumn("_r", F.row_number().over(Window.partitionBy("c").orderBy("k"))).where(F.col("_r") <= 2)
+    per_pair = ranked.groupBy("k").agg(
+        F.count_if(F.col("_r") == 1).alias("firsts"),
+        F.max(F.col("_r") == 2).alias("second"),
+        F.first("n").alias("n"),
     )
+    summary = per_pair.agg(
+        F.min(F.when(F.col("second"), F.col("k"))).alias("stop"),
+        F.collect_list(F.when(F.col("firsts") == 2, F.struct("k", "n"))).alias("clean"),
+    ).first()
+    stop = summary["stop"]
+    picked = []
+    for c in summary["clean"]:
+        k = (c["k"]["d"], c["k"]["ca"], c["k"]["cb"])
+        if stop is None or k < (stop["d"], stop["ca"], stop["cb"]):
+            picked.append((*k, int(c["n"])))
+    return sorted(picked)
 
 
 def _merge_round(links: DataFrame, rename: Column, size: Column) -> DataFrame:
