@@ -34,6 +34,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_activity_histogram": explore.user_activity_histogram,
     "smooth_trend": explore.smooth_trend,
     "enrich_ratings": explore.enrich_ratings,
+    "genre_stats": explore.genre_stats,
     "stratified_split": splits.stratified_split,
     "holdout_split": splits.holdout_split,
     "holdout_yearly_report": splits.holdout_yearly_report,
@@ -76,6 +77,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "heatmap_order": clustering.heatmap_order,
     "core_rating_matrix": clustering.core_rating_matrix,
     "item_clustering_report": clustering.item_clustering_report,
+    "cluster_genres": clustering.cluster_genres,
     "residual_triples": factors.residual_triples,
     "read_triples": factors.read_triples,
     "export_holdout_triples": factors.export_holdout_triples,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import clustering
+from ratingkit.operators import clustering, genres
 from ratingkit.plans import data
 from ratingkit.sources import tables
 
@@ -143,3 +143,8 @@ def item_clustering_report(spark: SparkSession, folder: str) -> DataFrame:
         .join(order, "movie_id")
         .select("movie_id", "label", "n_cells", "tree_cluster", "kmeans_cluster", "leaf_position")
     )
+
+
+def cluster_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre make-up of each tree cluster: whether the movies grouped by ratings also share genres."""
+    return genres.cluster_genres(cut_tree(spark, folder), tables.movies(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import explore
+from ratingkit.operators import explore, genres
 from ratingkit.sources import tables
 
 
@@ -85,3 +85,8 @@ def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.materialize(
         spark, "enriched_ratings", {"folder": folder}, lambda: explore.enrich(log, cat)
     )
+
+
+def genre_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and mean rating per single genre, over the usable ratings of the catalog's movies."""
+    return genres.genre_stats(tables.usable_ratings(spark, folder), tables.movies(spark, folder))

@@ -134,3 +134,15 @@ def test_tiled_matrix_holds_every_cell(spark, small_dir):
                 seen[(t["movie_id"], u)] = v
     assert seen == core
     assert jobs.core_rating_matrix(spark, small_dir).where(F.size("user_ids") > 1000).count() == 0
+
+
+def test_cluster_genres_counts_each_movie_genre_once(spark, small_dir):
+    cut = {r["movie_id"]: r["cluster"] for r in jobs.cut_tree(spark, small_dir).collect()}
+    titles = {r["movie_id"]: r["genres"] for r in spark.read.parquet(f"{small_dir}/movies.parquet").collect()}
+    expected = {}
+    for m, c in cut.items():
+        names = {g.strip().lower() for g in (titles.get(m) or "").split("|")} - {"", "(none)"}
+        for g in names:
+            expected[(c, g)] = expected.get((c, g), 0) + 1
+    got = {(r["cluster"], r["genre"]): r["n_movies"] for r in jobs.cluster_genres(spark, small_dir).collect()}
+    assert got == expected
