@@ -107,7 +107,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"ratingkit-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(20, truncate=False)
 

@@ -75,7 +75,8 @@ def read_triples(spark: SparkSession, folder: str) -> DataFrame:
     n_rejected = rejected.count()
     if n_rejected:
         quarantine = f"{path}_rejected"
-        rejected.select(F.col("line").alias("value")).write.mode("overwrite").text(quarantine)
+        if not workspace.path_exists(spark, quarantine):
+            rejected.select(F.col("line").alias("value")).write.text(quarantine)
         log.warning("%d triple lines rejected; kept under %s", n_rejected, quarantine)
     return parsed.where("ok").select("user_id", "movie_id", "value")
 
@@ -203,7 +204,7 @@ def prediction_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hybrid predictions with their row identity as Parquet and read them back."""
     rows = factors.number_repeats(hybrid_rows(spark, folder), IDENTITY, "prediction")
     path = workspace.scratch_path(spark, "prediction_files", {"folder": folder})
-    rows.write.mode("overwrite").parquet(path)
+    workspace.memo(spark, "prediction_files", {"folder": folder}, lambda: rows.write.parquet(path) or path)
     return spark.read.parquet(path).select(*IDENTITY, F.col("occurrence").cast("int"), "prediction")
 
 

@@ -21,7 +21,7 @@ def write_triples(rows: DataFrame, path: str, user: str, movie: str, value: str,
             "value"
         ),
     )
-    writer = lines.write.mode("overwrite")
+    writer = lines.write
     if cols:
         writer = writer.partitionBy(*cols)
     writer.text(path)

@@ -1,8 +1,8 @@
 """Streaming sources and an idempotent micro-batch sink.
 
-``BatchLog`` writes each micro-batch to its own ``batch_id=N`` folder with
-overwrite.  Structured Streaming replays a batch after a failure with the same
-id and the same rows, so a replay replaces its own folder and the output is
+``BatchLog`` writes each micro-batch to its own ``batch_id=N`` folder.
+Structured Streaming replays a batch after a failure with the same id and the
+same rows, so a replay of a committed batch is skipped and the output is
 exactly-once together with the query's checkpoint.  Aggregations run in update
 mode, so each batch holds the new totals of the keys it changed; the serving
 view takes every key's row from its latest batch, a partial aggregation that
@@ -29,21 +29,40 @@ def table_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
     return bool(fs.isFile(hpath))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 class BatchLog:
-    """A ``foreachBatch`` writer of micro-batches into ``{path}/batch_id=N``."""
+    """A ``foreachBatch`` writer of micro-batches into ``{path}/batch_id=N``.
+
+    A batch whose folder already holds a committed write (its ``_SUCCESS``
+    marker) is skipped: the replay of a batch carries the same rows, so the
+    first committed write stands and nothing is ever deleted.  Files reach the
+    folder only when the write commits, so an attempt that failed earlier
+    leaves no rows behind.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        target = f"{self.path}/batch_id={batch_id}"
+        if _exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("append").parquet(target)
 
 
 class MultiBatchLog:
