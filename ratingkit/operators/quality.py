@@ -3,7 +3,9 @@
 The repeat checks run as one chain of aggregations: rows grouped on all five
 columns, then on everything but ``ingested_at``, then per user-movie pair and
 per movie.  Each level sums the counters of the level below, so every check
-comes out of one job and no level is read twice.
+comes out of one job and no level is read twice.  The log is shuffled once by
+user-movie pair, which already places every group of the first three levels
+in one partition; only the small per-pair table is shuffled again by movie.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ def rating_quality_report(log: DataFrame, movies: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(late, F.lit(False))).alias("late"),
     )
     four = ["user_id", "movie_id", "rating", "rated_epoch"]
-    g5 = log.groupBy(*four, "ingested_at").agg(F.count(F.lit(1)).alias("c"))
+    # One shuffle by pair serves the three groupings below, whose keys all contain the pair.
+    by_pair = log.repartition("user_id", "movie_id")
+    g5 = by_pair.groupBy(*four, "ingested_at").agg(F.count(F.lit(1)).alias("c"))
     g4 = g5.groupBy(*four).agg(
         F.sum("c").alias("total"),
         F.count(F.lit(1)).alias("k5"),
