@@ -16,23 +16,25 @@ import hashlib
 import json
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple[str, str], str] = {}
+_LOCAL_ROOT: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local temporary one only on a local master."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOT.get("path")
     if not root:
         sc = spark.sparkContext
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="ratingkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOT["path"] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -82,18 +84,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A folder of this application that does not exist yet."""
+    return f"{app_folder(spark)}/{name}/{uuid.uuid4().hex}"
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to a fresh folder of this application and read it back.
 
     Used where one result feeds several later steps: it is computed once, its
     lineage is cut, and the planner sees its real size.
     """
-    import uuid
-
-    spark = df.sparkSession
-    path = f"{app_folder(spark)}/{name}/{uuid.uuid4().hex}"
+    path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _MEMO: dict[tuple, object] = {}
