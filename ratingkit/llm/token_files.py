@@ -5,15 +5,18 @@ be read in parallel.  Row indexes and Bloom filters on ``doc_id`` let a reader
 skip stripes and row groups that cannot hold the wanted documents.
 
 Encoding reuses work between documents.  A text is cut before every single
-space that stands between two other characters; the tokenizer always ends a
-token there, so the pieces can be encoded on their own and remembered.  A text
-with any other spacing is encoded in one call.
+space that stands between two other characters; a byte-level tokenizer always
+ends a token there, so the pieces can be encoded on their own and remembered.
+A text with any other spacing, or for another tokenizer, is encoded in one call.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,24 +28,59 @@ from pyspark.sql import functions as F
 from ratingkit.llm.tables import broadcast_if_small, slices
 
 SCHEMA = "doc_id long, part int, first_token long, n_tokens long, ids array<int>"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 800_000
+
+
+#: Latin letters with signs after them: two tokens' worth of text at least, cut between the two.
+STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!\"#$%&()*+,./:;<=>?@\[\]^_`{|}~-]*)")
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
 class Pieces(dict):
-    """Ids of text pieces as bytes; ``lead`` is what stands before each piece in its text."""
+    """Ids of text pieces as bytes; ``lead`` is what stands before each piece in its text.
+
+    A piece is kept for good when it comes back; those seen once are forgotten from time to time.
+    """
 
     def __init__(self, tokenizer, lead: str):
-        self.tokenizer, self.lead = tokenizer, lead
+        self.tokenizer, self.lead, self.seen_once = tokenizer, lead, {}
 
     def __missing__(self, piece: str) -> bytes | None:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
+        found = self.seen_once.pop(piece, None)
+        if found is not None:
+            if len(self) < CACHED_PIECES:
+                self[piece] = found
+            return found
+        word = STEM.fullmatch(piece)
+        if word and word[2]:
+            found = self[word[1]] + self.merged(word[2])
+        elif word:
+            found = self.merged(self.lead + piece)
+        elif not piece or piece[0].isspace() or piece[-1].isspace():
             return None  # the cut is not between two tokens for certain
-        ids = self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids
-        found = np.array(ids, np.int32).tobytes()
-        if len(self) < CACHED_PIECES:
-            self[piece] = found
+        else:
+            found = array("i", self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
+        if len(self.seen_once) >= CACHED_PIECES // 2:
+            self.seen_once.clear()
+        self.seen_once[piece] = found
         return found
 
+    def merged(self, text: str) -> bytes:
+        """Ids of a text that the tokenizer doesn't cut, straight from its merges."""
+        text = text.encode().decode("latin-1").translate(BYTES)
+        return array("i", [token.id for token in self.tokenizer.model.tokenize(text)]).tobytes()
+
+
+def cuts_at_spaces(vocabulary: str) -> bool:
+    """Whether this is a plain byte-level tokenizer, for which pieces may be encoded on their own."""
+    parts = json.loads(vocabulary)
+    cut = parts["pre_tokenizer"] or {}
+    plain = parts["normalizer"] is None and parts["model"]["type"] == "BPE" and not parts["model"].get("dropout")
+    own = all(not re.search(r"\s", t["content"]) and not STEM.fullmatch(t["content"]) for t in parts["added_tokens"])
+    return plain and own and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+
 
 _ENCODERS: dict[int, tuple] = {}
 
@@ -57,17 +95,17 @@ def encoder(vocabulary: str) -> tuple:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _ENCODERS[key] = tokenizer, Pieces(tokenizer, ""), Pieces(tokenizer, " ")
+        _ENCODERS[key] = tokenizer, *((Pieces(tokenizer, ""), Pieces(tokenizer, " ")) if cuts_at_spaces(vocabulary) else (None, None))
     return _ENCODERS[key]
 
 
-def encode(text: str, tokenizer, heads: Pieces, tails: Pieces) -> bytes:
+def encode(text: str, tokenizer, heads: Pieces | None, tails: Pieces | None) -> bytes:
     if not text:
         return b""
     first, *rest = text.split(" ")
     try:
         return b"".join([heads[first], *map(tails.__getitem__, rest)])
-    except TypeError:
+    except TypeError:  # an unsafe cut, or no cuts at all
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
 
