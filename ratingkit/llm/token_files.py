@@ -45,7 +45,7 @@ class Pieces(dict):
     """
 
     def __init__(self, tokenizer, lead: str):
-        self.tokenizer, self.lead, self.seen_once = tokenizer, lead, {}
+        self.tokenizer, self.model, self.lead, self.seen_once = tokenizer, tokenizer.model, lead, {}
 
     def __missing__(self, piece: str) -> bytes | None:
         found = self.seen_once.pop(piece, None)
@@ -69,8 +69,8 @@ class Pieces(dict):
 
     def merged(self, text: str) -> bytes:
         """Ids of a text that the tokenizer doesn't cut, straight from its merges."""
-        text = text.encode().decode("latin-1").translate(BYTES)
-        return array("i", [token.id for token in self.tokenizer.model.tokenize(text)]).tobytes()
+        text = text.replace(" ", "Ġ") if text.isascii() else text.encode().decode("latin-1").translate(BYTES)
+        return array("i", [token.id for token in self.model.tokenize(text)]).tobytes()
 
 
 def cuts_at_spaces(vocabulary: str) -> bool:
