@@ -60,3 +60,8 @@ def instant_to_utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a TIMESTAMP (instant) column, whatever the session zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_add(F.expr(_EPOCH_DATE), F.floor(micros / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+
+
+def arrival_delay_micros(ingested_at: str, rated_epoch: str) -> Column:
+    """Microseconds from a rating to its arrival, as a decimal: a corrupt epoch must not overflow."""
+    return F.unix_micros(ingested_at).cast("decimal(20,0)") - F.col(rated_epoch).cast("decimal(20,0)") * 1_000_000

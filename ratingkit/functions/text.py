@@ -11,7 +11,7 @@ def ascii_int64(s: Column) -> Column:
 
     ``try_cast`` alone would also accept a sign, blanks or non-ASCII digits.
     """
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint"))
 
 
 def remove_first(s: Column, literal: str) -> Column:

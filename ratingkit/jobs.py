@@ -95,6 +95,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_daily_counts": streams.stream_daily_counts,
     "stream_movie_running_stats": streams.stream_movie_running_stats,
     "stream_late_arrivals": streams.stream_late_arrivals,
+    "stream_rating_file_counts": streams.stream_rating_file_counts,
+    "kmeans_members": clustering.kmeans_members,
+    "chart_trends": explore.chart_trends,
+    "final_assessment": factors.final_assessment,
 }
 
 

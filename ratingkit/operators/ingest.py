@@ -45,7 +45,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
     user = ascii_int64(F.col("_u"))
     movie = ascii_int64(F.col("_m"))
-    rating = F.when(F.col("_r").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.col("_r").try_cast("double"))
+    rating = F.when(F.col("_r").rlike(r"\A[0-9]+(\.[0-9]+)?\z"), F.col("_r").try_cast("double"))
     epoch = ascii_int64(F.col("_e"))
     typed = parsed.withColumns({"user_id": user, "movie_id": movie, "rating": rating, "rated_epoch": epoch})
     reason = (
@@ -87,7 +87,7 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     NULL when the first field (blanks ignored) is not an ASCII digit string
     that fits 64 bits.
     """
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.split(body, "::", 3)
     return lines.withColumn("_p", parts).select(
         "line_no",

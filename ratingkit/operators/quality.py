@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.functions.calendar import arrival_delay_micros
 from ratingkit.operators.ingest import HALF_STARS
 
 CHECKS = [
@@ -30,7 +31,7 @@ CHECKS = [
 
 def rating_quality_report(log: DataFrame, movies: DataFrame) -> DataFrame:
     """Rows flagged by each check; see ``CHECKS`` for the order."""
-    late = (F.unix_micros("ingested_at") - F.col("rated_epoch") * 1_000_000) > 86400 * 1_000_000
+    late = arrival_delay_micros("ingested_at", "rated_epoch") > 86400 * 1_000_000
     direct = log.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("rating").isNull()).alias("null_rating"),

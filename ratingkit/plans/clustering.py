@@ -86,14 +86,19 @@ def kmeans_movies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _members(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    named = groups.join(labels, "movie_id", "left")
+    return named.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("label")).alias("members"))
+
+
 def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
-    groups = cut_tree(spark, folder)
-    labels = movie_labels(spark, folder)
-    return (
-        groups.join(labels, "movie_id", "left")
-        .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("label")).alias("members"))
-    )
+    """Labels of the movies in each group of the cut tree."""
+    return _members(cut_tree(spark, folder), movie_labels(spark, folder))
+
+
+def kmeans_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the movies in each k-means cluster."""
+    return _members(kmeans_movies(spark, folder), movie_labels(spark, folder))
 
 
 def high_variance_users(spark: SparkSession, folder: str) -> DataFrame:

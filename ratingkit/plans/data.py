@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingkit import workspace
 from ratingkit.operators import catalog, ingest, quality
@@ -34,9 +35,8 @@ def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     counts = workspace.materialize(
         spark, "rating_line_file_counts", {"folder": folder}, lambda: ingest.file_counts(parsed)
     )
-    if log.isEnabledFor(logging.INFO):
-        for r in counts.collect():
-            log.info("%s: %d valid, %d quarantined", r["file_name"], r["n_valid"], r["n_quarantined"])
+    total = counts.agg(F.count("*").alias("files"), F.sum("n_valid").alias("valid"), F.sum("n_quarantined").alias("bad")).first()
+    log.warning("%d files: %s valid lines, %s quarantined", total["files"], total["valid"], total["bad"])
     log.debug("rating line ingest under %s", root)
     return workspace.materialize(spark, "rating_line_valid", {"folder": folder}, lambda: ingest.valid_ratings(parsed))
 
@@ -44,8 +44,7 @@ def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.movie_lines(spark, folder)
     parsed = workspace.materialize(spark, "parsed_movie_lines", {"folder": folder}, lambda: ingest.parse_movie_lines(lines))
-    if log.isEnabledFor(logging.INFO):
-        log.info("catalog update: %d lines without a valid movie id", parsed.where("movie_id IS NULL").count())
+    log.warning("catalog update: %d lines without a valid movie id", parsed.where("movie_id IS NULL").count())
     return parsed
 
 

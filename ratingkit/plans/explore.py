@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,19 @@ def smooth_trend(spark: SparkSession, folder: str) -> DataFrame:
     return explore.smooth_trend(per_movie, span=0.75, n_points=80)
 
 
+def chart_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend curves of mean rating by user activity, by hour, by week, and by activity of the movies titled 1995."""
+    movies = tables.movies(spark, folder).where(F.col("title").contains("1995")).select("movie_id").distinct()
+    charts = {
+        "users": user_stats(spark, folder).select(F.col("n").alias("x"), F.col("avg_rating").alias("y")),
+        "hours": hourly_average(spark, folder).select(F.col("hour").alias("x"), F.col("avg_rating").alias("y")),
+        "weeks": weekly_average(spark, folder).select(F.col("week").alias("x"), F.col("avg_rating").alias("y")),
+        "movies_1995": movie_stats(spark, folder).join(movies, "movie_id", "left_semi").select(F.col("n").alias("x"), F.col("avg_rating").alias("y")),
+    }
+    curves = [explore.smooth_trend(points, span=0.75, n_points=80).select(F.lit(chart).alias("chart"), "*") for chart, points in charts.items()]
+    return reduce(DataFrame.unionByName, curves)
+
+
 def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The wide rating table, written to the workspace and read back."""
     log = tables.rating_log(spark, folder)

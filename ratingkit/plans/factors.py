@@ -185,6 +185,28 @@ def evaluate_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def final_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """All models on test and validation rows, the bias model with factorization (8) included, with their gains.
+
+    ``improvement`` is measured from the model that a model builds on,
+    ``overall_improvement`` from the first model of the split.
+    """
+    test = models.score_bias_models(spark, folder).select(F.lit("test").alias("split"), F.col("model").cast("int").alias("model"), "rmse")
+    holdout = models.evaluate_holdout(spark, folder).where("split = 'validation'").select("split", F.lit(7).alias("model"), "rmse")
+    hybrid = evaluate_hybrid(spark, folder).select("split", F.lit(8).alias("model"), "rmse")
+    scores = workspace.store(test.unionByName(holdout).unionByName(hybrid), "final_scores")
+    parent = F.when(F.col("model").isin(4, 5, 6, 7), 3).when(F.col("model") > 0, F.col("model") - 1)
+    before = scores.select("split", F.col("model").alias("parent"), F.col("rmse").alias("parent_rmse"))
+    first = scores.groupBy("split").agg(F.min_by("rmse", "model").alias("first_rmse"), F.min("model").alias("first"))
+    gain = lambda column: F.when(F.col("model") != F.col("first"), F.col(column) - F.col("rmse"))
+    return (
+        scores.withColumn("parent", parent)
+        .join(before, ["split", "parent"], "left")
+        .join(first, "split")
+        .select("split", "model", "rmse", gain("parent_rmse").alias("improvement"), gain("first_rmse").alias("overall_improvement"))
+    )
+
+
 def fit_factors_raw(spark: SparkSession, folder: str) -> DataFrame:
     """ALS on the training ratings themselves, scored alone on the test rows it can predict."""
     train = splits.train(spark, folder)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,24 +204,23 @@ def cv_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_penalty(
-    spark: SparkSession, folder: str, lams: list[float] | None = None, folds_per_pass: int = 5
+    spark: SparkSession, folder: str, lams: list[float] | None = None
 ) -> DataFrame:
     """Five-fold sweep of model 7 over the penalty grid.
 
-    Results are stored per fold as each pass finishes, so a stopped sweep that
-    is started again in the same application only fits the folds still missing.
+    Each fold is stored as it finishes, so a stopped sweep only fits the folds
+    still missing when it is started again, in a new application too.
     """
     lams = CV_LAMS if lams is None else lams
     base = cv_base(spark, folder)
-    root = workspace.scratch_path(spark, "cv_sweep", {"folder": folder, "lams": lams})
-    k = splits.FOLDS["k"]
-    missing = [f for f in range(k) if not workspace.path_exists(spark, f"{root}/cv_fold={f}")]
-    for start in range(0, len(missing), folds_per_pass):
-        todo = missing[start : start + folds_per_pass]
-        result = crossval.cross_validate(base, lams, todo, store=workspace.store)
-        # One write for all folds of the pass; dynamic overwrite leaves folds stored earlier in place.
-        result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cv_fold").parquet(root)
-    return spark.read.parquet(root).select(F.col("cv_fold").cast("int").alias("cv_fold"), "lam", "rmse", "n")
+
+    def fold(k: int) -> DataFrame:
+        return workspace.materialize(
+            spark, "cv_fold", {"folder": folder, "lams": lams, "fold": k}, lambda: crossval.cross_validate(base, lams, [k], store=workspace.store)
+        )
+
+    every = reduce(DataFrame.unionByName, [fold(k) for k in range(splits.FOLDS["k"])])
+    return every.select(F.col("cv_fold").cast("int").alias("cv_fold"), "lam", "rmse", "n")
 
 
 def select_penalty(spark: SparkSession, folder: str) -> DataFrame:

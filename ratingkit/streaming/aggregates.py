@@ -3,9 +3,8 @@
 Each function turns a streaming DataFrame into another one; they work on any
 source (files, a message queue) with the rating log's or the rating lines'
 columns.  Keys whose totals must stay exact however late a row arrives (pairs,
-days of rating, movies, hours) keep unbounded state; lateness per arrival day
-is keyed by arrival time, which only moves forward, so a watermark on
-``ingested_at`` lets the state of closed days be dropped.
+days, movies, hours, files) keep their state; none has a watermark, because a
+file of old rows may be delivered last.
 """
 
 from __future__ import annotations
@@ -14,12 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions import utc_date, utc_hour
+from ratingkit.functions.calendar import arrival_delay_micros
 from ratingkit.operators import ingest
 
-# How far behind the newest arrival a row may come and still be counted by arrival day.
-ARRIVAL_WATERMARK = "7 days"
-
-
 def usable(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("rating").isNotNull() & F.col("rated_epoch").isNotNull())
 
@@ -56,9 +52,9 @@ def movie_running_stats(stream: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(stream: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> DataFrame:
-    rows = stream.where(F.col("rated_epoch").isNotNull()).withWatermark("ingested_at", watermark)
-    delay_us = F.unix_micros("ingested_at") - F.col("rated_epoch") * 1_000_000
+def late_arrivals(stream: DataFrame) -> DataFrame:
+    rows = stream.where(F.col("rated_epoch").isNotNull())
+    delay_us = arrival_delay_micros("ingested_at", "rated_epoch")
     agg = rows.groupBy(F.window("ingested_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(delay_us > 86400 * 1_000_000).alias("n_late"),
@@ -71,3 +67,8 @@ def late_arrivals(stream: DataFrame, watermark: str = ARRIVAL_WATERMARK) -> Data
         "n_late",
         F.floor(F.col("max_delay_us") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def file_counts(stream: DataFrame) -> DataFrame:
+    """Valid and quarantined lines of every delivered file so far."""
+    return ingest.file_counts(parsed_lines(stream))

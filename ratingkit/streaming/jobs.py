@@ -3,8 +3,7 @@
 Each job streams a table of the folder through the file source, processes
 everything available from its checkpoint, and returns the serving view of its
 sink.  Run again with the same checkpoint, a job resumes where it stopped and
-adds only new files; run in a new application it starts from scratch in that
-application's folder.  A live source uses the same code with another trigger:
+adds only new files, also in a new application.  A live source uses the same code with another trigger:
 pass any streaming DataFrame to the functions of
 ``ratingkit.streaming.aggregates`` and write it with a ``BatchLog`` sink.
 """
@@ -52,8 +51,7 @@ def stream_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _paths(spark, "rating_ingest", source)
     ingest_lines(spark, source, sink, checkpoint)
     quarantined = read_log(spark, f"{sink}/quarantine")
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d lines quarantined", quarantined.count())
+    log.warning("%d lines quarantined", quarantined.count())
     return read_log(spark, f"{sink}/valid").select(*ingest.RATING_LINE_COLUMNS)
 
 
@@ -99,3 +97,10 @@ def stream_movie_running_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return _log_job(spark, folder, "late_arrivals", aggregates.late_arrivals, ["arrival_day"])
+
+
+def stream_rating_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and quarantined lines per delivered file, kept while the lines stream in."""
+    source = tables.table_location(folder, tables.RATING_LINES)
+    sink, checkpoint = _paths(spark, "rating_file_counts", source)
+    return run_log_aggregate(spark, source, sink, checkpoint, aggregates.file_counts, ["file_name"])

@@ -11,11 +11,14 @@ never gathers a key's history in one place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingkit.workspace import committed
+
 
 def table_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``path`` (a file or a folder) as they appear."""
@@ -40,19 +43,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.isFile(hpath))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 class BatchLog:
     """A ``foreachBatch`` writer of micro-batches into ``{path}/batch_id=N``.
 
-    A batch whose folder already holds a committed write (its ``_SUCCESS``
-    marker) is skipped: the replay of a batch carries the same rows, so the
-    first committed write stands and nothing is ever deleted.  Files reach the
-    folder only when the write commits, so an attempt that failed earlier
-    leaves no rows behind.
+    Every attempt writes to a folder of its own below that.  A batch with a
+    finished attempt is skipped: a replay carries the same rows.  An attempt that
+    stopped half way, even after some files were moved, is never read.
     """
 
     def __init__(self, path: str):
@@ -60,9 +56,8 @@ class BatchLog:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch_id={batch_id}"
-        if _exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(target)
+        if committed(batch.sparkSession, target) is None:
+            batch.write.parquet(f"{target}/attempt={uuid.uuid4().hex}")
 
 
 class MultiBatchLog:
@@ -81,7 +76,11 @@ class MultiBatchLog:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """All rows of the finished batches, with their ``batch_id``."""
+    fs, root = _fs_path(spark, path)
+    batches = [f"{path}/{status.getPath().getName()}" for status in fs.listStatus(root)]
+    finished = [done for batch in batches if (done := committed(spark, batch))]
+    return spark.read.option("basePath", path).parquet(*finished).drop("attempt")
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

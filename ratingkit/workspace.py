@@ -6,8 +6,11 @@ on a cluster is shared storage.  A written table cuts the lineage, survives the
 loss of executors, and carries exact size statistics, so the planner can
 broadcast it only when it really is small.
 
-Within one Spark application a table built from the same inputs and parameters
-is written once and then read back; a new application starts a new folder.
+A table built by the same code from the same input files and parameters is
+written once and then read back, in later applications too, so a stopped job
+goes on where it was.  New, changed or removed input files lead to new tables.
+Every write has a folder of its own, which counts once its ``_SUCCESS`` marker
+is there: half-finished ones are left alone and never read.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
-_BUILT: dict[tuple[str, str], str] = {}
 _LOCAL_ROOT: dict[str, str] = {}
 
 
@@ -46,7 +50,42 @@ def app_folder(spark: SparkSession) -> str:
 
 def table_path(spark: SparkSession, name: str, params: dict) -> str:
     digest = hashlib.sha1(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
-    return f"{app_folder(spark)}/{name}/{digest}"
+    return f"{checkpoint_root(spark)}/ratingkit/{code_version()}/{name}/{digest}"
+
+
+@cache
+def code_version() -> str:
+    """Changes with the sources of this package, so that stored tables never outlive the code that made them."""
+    sources = sorted(Path(__file__).parent.rglob("*.py"))
+    return hashlib.sha1(b"".join(p.read_bytes() for p in sources)).hexdigest()[:12]
+
+
+def input_version(spark: SparkSession, params: dict) -> list[str]:
+    """Names, sizes and times of the files of the dataset folder in ``params``, if it names one."""
+    if "folder" not in params:
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for table in ("rating_log", "rating_lines", "movies", "movie_lines"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{params['folder'].rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
+
+
+def committed(spark: SparkSession, path: str) -> str | None:
+    """The first finished write among the folders below ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    return next((f"{path}/{n}" for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))), None)
 
 
 def materialize(
@@ -56,23 +95,20 @@ def materialize(
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``build()`` once per application and return the table read back."""
-    path = table_path(spark, name, params)
-    key = (spark.sparkContext.applicationId, path)
-    with _LOCK:
-        done = key in _BUILT
-    if not done:
-        writer = build().write.mode("overwrite")
+    """Write ``build()`` once and return the table read back."""
+    path = table_path(spark, name, params | {"input files": input_version(spark, params)})
+    done = committed(spark, path)
+    if done is None:
+        done = f"{path}/{uuid.uuid4().hex}"
+        writer = build().write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        with _LOCK:
-            _BUILT[key] = path
-    return spark.read.parquet(path)
+        writer.parquet(done)
+    return spark.read.parquet(done)
 
 
 def scratch_path(spark: SparkSession, name: str, params: dict) -> str:
-    """A folder for a job's own output files, unique to the inputs and parameters."""
+    """A lasting folder for a job's own output files, unique to the parameters."""
     return table_path(spark, name, params)
 
 
@@ -105,6 +141,7 @@ _MEMO: dict[tuple, object] = {}
 
 def memo(spark: SparkSession, name: str, params: dict, build: Callable[[], object]) -> object:
     """Build a value (typically a set of stored tables) once per application and parameters."""
+    params = params | {"input files": input_version(spark, params)}
     key = (spark.sparkContext.applicationId, name, json.dumps(params, sort_keys=True, default=str))
     with _LOCK:
         if key in _MEMO:

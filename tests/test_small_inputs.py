@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from ratingkit.operators import ingest, quality
+from ratingkit.plans import data
 from pyspark.sql import functions as F
 
 from ratingkit.operators import clustering, genres
@@ -41,3 +43,19 @@ def test_pairwise_distances_scale_for_missing_users(spark):
     assert n == 2 and abs(d - ((1.0 + 4.0) * 3 / 2) ** 0.5) < 1e-12
     assert got[(2, 3)] == (0, None)
     assert got[(1, 3)][0] == 1
+
+
+def test_changed_input_files_are_seen(spark, scratch):
+    row = "{}L user_id, 2L movie_id, 3D rating, 0L rated_epoch, timestamp '2010-01-01 00:00:00' ingested_at"
+    for k in (1, 2):
+        spark.sql("select " + row.format(k)).write.mode("append").parquet(f"{scratch}/rating_log.parquet")
+        assert data.current_ratings(spark, scratch).count() == k
+
+
+def test_corrupt_epoch_and_line_ends(spark):
+    # Values made up to look corrupt: an epoch of 10**13, and line ends inside a number.
+    log = spark.sql("select 1L user_id, 2L movie_id, 3D rating, 10000000000000L rated_epoch, timestamp '2010-01-01 00:00:00' ingested_at")
+    report = quality.rating_quality_report(log, spark.sql("select 2L movie_id"))
+    assert {r["check"]: r["n"] for r in report.collect()}["late"] == 0
+    lines = spark.createDataFrame([(1, "f", "12\r::34::5::6"), (2, "f", "12::34::5::6\r")], "line_id long, file_name string, line string")
+    assert [r["reason"] for r in ingest.parse_rating_lines(lines).orderBy("line_id").collect()] == ["bad user_id", None]

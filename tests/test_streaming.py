@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratingkit.plans.reference import reference_sql
 from ratingkit.sources import tables
 from ratingkit.streaming import aggregates, jobs
+from ratingkit.streaming.sinks import BatchLog, read_log
 from tests.oracle import assert_same
 
 STREAM_JOBS = [
@@ -75,9 +76,35 @@ def test_line_ingest_across_restarts(spark, small_dir, scratch):
             if not os.path.exists(target):
                 shutil.copy(f, target)
         jobs.ingest_lines(spark, source, sink, checkpoint, files_per_trigger=1)
-    valid = spark.read.parquet(f"{sink}/valid")
-    quarantined = spark.read.parquet(f"{sink}/quarantine")
+    valid = read_log(spark, f"{sink}/valid")
+    quarantined = read_log(spark, f"{sink}/quarantine")
     assert valid.count() + quarantined.count() == lines.count()
     assert valid.select("line_id").distinct().count() == valid.count()
     assert_same(valid.select("line_id", "user_id", "movie_id", "rating", "rated_epoch"), small_dir,
                 reference_sql("stream_rating_ingest"))
+
+
+def test_old_arrivals_delivered_last_are_counted(spark, scratch):
+    source = f"{scratch}/source"
+    for k, day in enumerate(("2010-05-01", "2010-06-01", "2009-01-01")):
+        row = f"1L user_id, 2L movie_id, 3D rating, 0L rated_epoch, timestamp '{day} 12:00:00' ingested_at"
+        spark.sql(f"select {row}").coalesce(1).write.mode("append").parquet(source)
+        got = jobs.run_log_aggregate(spark, source, f"{scratch}/sink", f"{scratch}/checkpoint", aggregates.late_arrivals, ["arrival_day"])
+        assert got.count() == k + 1
+
+
+def test_half_written_attempt_is_not_read(spark, scratch):
+    batch = spark.range(10)
+    batch.write.parquet(f"{scratch}/sink/batch_id=0/attempt=stopped")
+    os.remove(f"{scratch}/sink/batch_id=0/attempt=stopped/_SUCCESS")
+    for _ in range(2):
+        BatchLog(f"{scratch}/sink")(batch, 0)
+    assert read_log(spark, f"{scratch}/sink").count() == 10
+
+
+def test_file_counts_add_up(spark, small_dir):
+    counts = jobs.stream_rating_file_counts(spark, small_dir)
+    lines = tables.rating_lines(spark, small_dir)
+    total = counts.agg(F.sum("n_valid"), F.sum("n_quarantined"), F.count("*")).first()
+    assert total[0] == jobs.stream_rating_ingest(spark, small_dir).count()
+    assert total[0] + total[1] == lines.count() and total[2] == lines.select("file_name").distinct().count()
