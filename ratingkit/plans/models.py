@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -219,7 +220,8 @@ def cross_validate_penalty(
             spark, "cv_fold", {"folder": folder, "lams": lams, "fold": k}, lambda: crossval.cross_validate(base, lams, [k], store=workspace.store)
         )
 
-    every = reduce(DataFrame.unionByName, [fold(k) for k in range(splits.FOLDS["k"])])
+    with ThreadPoolExecutor() as pool:  # each fold alone leaves most of a cluster idle
+        every = reduce(DataFrame.unionByName, pool.map(fold, range(splits.FOLDS["k"])))
     return every.select(F.col("cv_fold").cast("int").alias("cv_fold"), "lam", "rmse", "n")
 
 
