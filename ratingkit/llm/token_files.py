@@ -7,7 +7,9 @@ skip stripes and row groups that cannot hold the wanted documents.
 Encoding reuses work between documents.  A text is cut before every single
 space that stands between two other characters; a byte-level tokenizer always
 ends a token there, so the pieces can be encoded on their own and remembered.
-A text with any other spacing, or for another tokenizer, is encoded in one call.
+Of the pieces in a batch, each different one is looked up once, and the ids of
+the texts are gathered from them by NumPy.  A text with any other spacing, or
+for another tokenizer, is encoded in one call.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,10 +45,16 @@ class Pieces(dict):
     """Ids of text pieces as bytes; ``lead`` is what stands before each piece in its text.
 
     A piece is kept for good when it comes back; those seen once are forgotten from time to time.
+    ``heads`` has the pieces that nothing stands before, which also begin the lines inside a piece.
     """
 
-    def __init__(self, tokenizer, lead: str):
+    def __init__(self, tokenizer, lead: str, heads: Pieces | None = None):
         self.tokenizer, self.model, self.lead, self.seen_once = tokenizer, tokenizer.model, lead, {}
+        self.heads = self if heads is None else heads
+        self.line_end = self.encoded("\n")
+
+    def encoded(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes | None:
         found = self.seen_once.pop(piece, None)
@@ -61,7 +70,11 @@ class Pieces(dict):
         elif not piece or piece[0].isspace() or piece[-1].isspace():
             return None  # the cut is not between two tokens for certain
         else:
-            found = array("i", self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
+            first, *lines = piece.split("\n")
+            if lines and all(x and not x[0].isspace() and not x[-1].isspace() for x in (first, *lines)):
+                found = self.line_end.join([self[first], *map(self.heads.__getitem__, lines)])  # single line ends are tokens
+            else:
+                found = self.encoded(self.lead + piece)
         if len(self.seen_once) >= CACHED_PIECES // 2:
             self.seen_once.clear()
         self.seen_once[piece] = found
@@ -95,35 +108,53 @@ def encoder(vocabulary: str) -> tuple:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _ENCODERS[key] = tokenizer, *((Pieces(tokenizer, ""), Pieces(tokenizer, " ")) if cuts_at_spaces(vocabulary) else (None, None))
+        heads = Pieces(tokenizer, "") if cuts_at_spaces(vocabulary) else None
+        _ENCODERS[key] = tokenizer, heads, Pieces(tokenizer, " ", heads) if heads is not None else None
     return _ENCODERS[key]
 
 
-def encode(text: str, tokenizer, heads: Pieces | None, tails: Pieces | None) -> bytes:
-    if not text:
-        return b""
-    first, *rest = text.split(" ")
-    try:
-        return b"".join([heads[first], *map(tails.__getitem__, rest)])
-    except TypeError:  # an unsafe cut, or no cuts at all
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+def encode(texts: pa.Array, end_id: int, tokenizer, heads: Pieces | None, tails: Pieces | None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts end to end, with ``end_id`` after each, and where each text's ids begin."""
+    whole = lambda k: array("i", tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids).tobytes()
+    rows = np.arange(len(texts) + 1)
+    if heads is None:
+        bounds, code, found = rows, rows[:-1], [whole(k) for k in rows[:-1]]
+    else:
+        split = pc.split_pattern(texts, " ")
+        bounds, words = split.offsets.to_numpy().astype(np.int64), split.values.dictionary_encode()
+        code = words.indices.to_numpy().astype(np.int64)
+        found = [tails[piece] for piece in words.dictionary.to_numpy(zero_copy_only=False)]
+        first = [heads[piece] for piece in split.values.take(pa.array(bounds[:-1])).to_pylist()]
+        code[bounds[:-1]] = len(found) + rows[:-1]
+        found += first
+        unsafe = np.fromiter((ids is None for ids in found), bool, len(found))[code]
+        for k in np.unique(np.searchsorted(bounds, np.flatnonzero(unsafe), "right") - 1):
+            code[bounds[k] : bounds[k + 1]] = len(found)  # no ids, but for the first piece, which stands for the whole text
+            code[bounds[k]] = len(found) - len(first) + k
+            first[k] = whole(k)
+        found[len(found) - len(first) :] = first
+        found = [ids or b"" for ids in found] + [b""]
+    code = np.insert(code, bounds[1:], len(found))
+    found.append(array("i", [end_id]).tobytes())
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    begins, n = np.cumsum(sizes) - sizes, sizes[code]
+    ends = np.concatenate(([0], np.cumsum(n)))
+    at = np.arange(ends[-1]) + np.repeat(begins[code] - ends[:-1], n)
+    return np.frombuffer(b"".join(found), np.int32)[at], ends[bounds + rows]
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary, end_id: int) -> Iterator[pa.RecordBatch]:
     parts, part, written = encoder(vocabulary.value), TaskContext.get().partitionId(), 0
-    end = np.array([end_id], np.int32).tobytes()
     for whole in batches:
         for batch in slices(whole, "text"):
-            found = [encode(text or "", *parts) + end for text in batch.column("text").to_pylist()]
-            bounds = np.zeros(len(found) + 1, np.int64)
-            np.cumsum([len(x) // 4 for x in found], out=bounds[1:])
+            ids, bounds = encode(batch.column("text").fill_null(""), end_id, *parts)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array(np.full(len(found), part, np.int32)),
+                    pa.array(np.full(len(batch), part, np.int32)),
                     pa.array(written + bounds[:-1]),
                     pa.array(np.diff(bounds)),
-                    pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(found), np.int32)),
+                    pa.ListArray.from_arrays(bounds.astype(np.int32), ids),
                 ],
                 ["doc_id", "part", "first_token", "n_tokens", "ids"],
             )
