@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "kmeans_members": clustering.kmeans_members,
     "chart_trends": explore.chart_trends,
     "final_assessment": factors.final_assessment,
+    "factorization_gain": factors.factorization_gain,
 }
 
 

@@ -1,7 +1,7 @@
 """Factorization jobs: residual triples, ALS tuning and fitting, hybrid predictions and their scores.
 
 The regularized bias model (model 7, penalty 4.75) explains the movie, user
-and genre effects; ALS then factorizes what it leaves on the training rows.
+and genre effects; user and movie vectors then factorize what it leaves on the training rows.
 The hybrid prediction adds the predicted residual to the bias prediction and
 is scored on the test rows and on the validation set.  The residuals are also
 written as headerless ``user movie residual`` text for external tools, and the
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import factors
+from ratingkit.operators import biases, factors
 from ratingkit.plans import models, splits
 from ratingkit.sources import triples
 
@@ -30,13 +30,11 @@ SEED = 1
 FOLDS = 5
 DEFAULT_RANK = 10
 DEFAULT_REG = 0.1
+GAIN_REGS = (0.1, 0.2, 0.3, 0.4, 0.5)
+SCALE = (0.5, 5.0)
 IDENTITY = ["split", "user_id", "movie_id", "rated_epoch", "ingested_at"]
 
 
-def _blocks(spark: SparkSession) -> int:
-    return max(2, spark.sparkContext.defaultParallelism)
-
-
 def residual_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows with their regularized-model residual (rating minus the bias prediction)."""
     model = models.fitted(spark, folder).model(7)
@@ -97,23 +95,23 @@ def export_holdout_triples(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-def _training_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    rows = residual_rows(spark, folder)
-    factors.check_id_range(rows)
-    return factors.hash_folds(rows, FOLDS, SEED, ["user_id", "movie_id", "rated_epoch", "ingested_at"])
-
-
 def tuning(spark: SparkSession, folder: str) -> list[tuple[int, float, float]]:
+    shapes = [factors.Shape(rank, reg) for rank in RANKS for reg in REGS]
+
     def build():
-        rows = _training_residuals(spark, folder)
-        # All grid points of a fold are fitted at once; each fit alone leaves executors idle between stages.
-        return factors.tune(
-            rows, "residual", RANKS, REGS, TUNE_ITERATIONS, SEED, FOLDS, _blocks(spark), parallelism=len(RANKS) * len(REGS)
-        )
+        rows = factors.hash_folds(residual_rows(spark, folder), FOLDS, SEED, ["user_id", "movie_id", "rated_epoch", "ingested_at"])
+        errors = factors.tune(factors.by_user(rows, "residual"), shapes, TUNE_ITERATIONS, SEED, FOLDS)
+        return [(*shape, error) for shape, error in zip(shapes, errors)]
 
     return workspace.memo(spark, "factor_tuning", {"folder": folder}, build)
 
 
+def fit_vectors(rows: DataFrame, label: str, shapes: list[factors.Shape]) -> DataFrame:
+    """Fit all models to ``label`` and return their vectors."""
+    ratings = factors.by_user(rows, label)
+    return factors.factor_rows(ratings, shapes, factors.fit(ratings, shapes, FIT_ITERATIONS, SEED))
+
+
 def tune_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated RMSE of every (rank, penalty); ``is_best`` marks the smallest."""
     grid = tuning(spark, folder)
@@ -135,9 +133,7 @@ def fit_factors(spark: SparkSession, folder: str) -> DataFrame:
     rank, reg = chosen(spark, folder)
 
     def build() -> DataFrame:
-        rows = _training_residuals(spark, folder)
-        model = factors.fit(rows, "residual", rank, reg, FIT_ITERATIONS, SEED, _blocks(spark))
-        return factors.factor_rows(model)
+        return fit_vectors(residual_rows(spark, folder), "residual", [factors.Shape(rank, reg)]).drop("model")
 
     return workspace.materialize(spark, "residual_factors", {"folder": folder, "rank": rank, "reg": reg}, build)
 
@@ -207,13 +203,45 @@ def final_assessment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def factorization_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """What factorization adds to the bias model on unseen ratings, per penalty, with and without off-scale training ratings.
+
+    Scores are taken over the test rows on the rating scale.  ``basis`` tells
+    which training rows the models saw: all, or only those on the scale.
+    """
+    on_scale = F.col("rating").between(*SCALE)
+    test = models.test_rows(spark, folder).where(on_scale)
+    shapes = [factors.Shape(DEFAULT_RANK, penalty) for penalty in GAIN_REGS]
+    penalties = F.array(*[F.lit(x) for x in GAIN_REGS])
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - guess, 2)))
+
+    def measure(basis: str, train: DataFrame) -> DataFrame:
+        bias = biases.fit_biases(train, lam=models.LAM, store=workspace.store)
+        left = bias.predict(train, cold="zero").withColumn("residual", F.col("rating") - F.col("prediction"))
+        vectors = workspace.store(fit_vectors(left, "residual", shapes), "gain_factors")
+        scored = workspace.store(bias.predict(test, cold="zero").select("user_id", "movie_id", "rating", "prediction"), "gain_bias")
+        every = scored.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(shapes) - 1))))
+        hybrid = F.col("prediction") + F.coalesce("added", F.lit(0.0))
+        return (
+            factors.predict_pairs(every, vectors, "added", by=["model"])
+            .groupBy("model")
+            .agg(F.count("*").alias("n"), error(F.col("prediction")).alias("rmse_bias"), error(hybrid).alias("rmse_hybrid"))
+            .select(F.lit(basis).alias("basis"), penalties[F.col("model")].alias("penalty"), "n", "rmse_bias", "rmse_hybrid")
+            .withColumn("gain", F.col("rmse_bias") - F.col("rmse_hybrid"))
+        )
+
+    def build() -> DataFrame:
+        train = models.train_rows(spark, folder)
+        return measure("all", train).unionByName(measure("on_scale", train.where(on_scale)))
+
+    return workspace.materialize(spark, "factorization_gain", {"folder": folder}, build)
+
+
 def fit_factors_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """ALS on the training ratings themselves, scored alone on the test rows it can predict."""
+    """Vectors fitted to the training ratings themselves, scored alone on the test rows it can predict."""
     train = splits.train(spark, folder)
     test = splits.test(spark, folder)
-    factors.check_id_range(train)
-    model = factors.fit(train, "rating", DEFAULT_RANK, DEFAULT_REG, FIT_ITERATIONS, SEED, _blocks(spark))
-    vectors = workspace.store(factors.factor_rows(model), "raw_factors")
+    vectors = workspace.store(fit_vectors(train, "rating", [factors.Shape(DEFAULT_RANK, DEFAULT_REG)]), "raw_factors")
     scored = factors.predict_pairs(test, vectors, "prediction")
     return scored.agg(
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse"),

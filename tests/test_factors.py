@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingkit.operators import factors as operators
 from ratingkit.plans import factors, models
 from ratingkit.sources import triples
 
@@ -71,3 +73,29 @@ def test_holdout_triples_are_written_per_split(spark, request, which):
     counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
     assert set(counts) == {"test", "validation"}
     assert all(not math.isnan(v) for v in [r["rating"] for r in rows.collect()])
+
+
+def test_vectors_solve_their_equations_for_any_ids(spark):
+    """Made-up ratings with ids beyond 32 bits, a movie that everyone rated, repeats and a user of many movies."""
+    rng = np.random.default_rng(4)
+    big = 1 << 40
+    pairs = {(u, 0) for u in range(60)} | {(0, m) for m in range(12)} | {(int(u), int(m)) for u, m in rng.integers(0, (60, 12), (200, 2))}
+    rows = [(big + u, -big + m, float(rng.normal())) for u, m in sorted(pairs) for _ in range(1 + (u + m) % 2)]
+    table = spark.createDataFrame([*rows, (1, 1, None)], "user_id long, movie_id long, rating double")
+    shapes = [operators.Shape(3, 0.1), operators.Shape(8, 0.5)]
+    ratings = operators.by_user(table, "rating")
+    found = operators.factor_rows(ratings, shapes, operators.fit(ratings, shapes, 5, 1)).collect()
+    for model, (rank, penalty) in enumerate(shapes):
+        vectors = {(r.side, r.id): np.array(r.factors) for r in found if r.model == model}
+        assert len(vectors) == 60 + 12
+        for user in range(60):
+            own = [(vectors["movie", m], r) for u, m, r in rows if u == big + user]
+            v, r = np.array([x[0] for x in own]), np.array([x[1] for x in own])
+            expected = np.linalg.solve(v.T @ v + penalty * len(r) * np.eye(rank), v.T @ r)
+            assert np.allclose(vectors["user", big + user], expected, atol=1e-4)
+
+
+def test_factorization_gains_on_clean_ratings(spark, medium_dir):
+    rows = factors.factorization_gain(spark, medium_dir).collect()
+    assert len(rows) == 10 and len({(r.n, r.basis, r.rmse_bias) for r in rows}) == 2
+    assert max(r.gain for r in rows if r.basis == "on_scale") > 0
