@@ -100,6 +100,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "chart_trends": explore.chart_trends,
     "final_assessment": factors.final_assessment,
     "factorization_gain": factors.factorization_gain,
+    "recommend_movies": factors.recommend_movies,
 }
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import biases, factors
-from ratingkit.plans import models, splits
-from ratingkit.sources import triples
+from ratingkit.operators import biases, factors, recommend
+from ratingkit.plans import data, models, splits
+from ratingkit.sources import tables, triples
 
 log = logging.getLogger("ratingkit.factors")
 
@@ -32,6 +32,7 @@ DEFAULT_RANK = 10
 DEFAULT_REG = 0.1
 GAIN_REGS = (0.1, 0.2, 0.3, 0.4, 0.5)
 SCALE = (0.5, 5.0)
+RECOMMEND_REG = 0.2
 IDENTITY = ["split", "user_id", "movie_id", "rated_epoch", "ingested_at"]
 
 
@@ -237,6 +238,30 @@ def factorization_gain(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.materialize(spark, "factorization_gain", {"folder": folder}, build)
 
 
+def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen movies for every user, by the bias model and factorization of all current ratings on the scale."""
+    catalog = tables.movies(spark, folder)
+
+    def build() -> DataFrame:
+        rows = biases.with_model_keys(data.current_ratings(spark, folder).where(F.col("rating").between(*SCALE)), catalog)
+        rows = workspace.store(rows, "recommend_ratings")
+        if rows.isEmpty():
+            return spark.createDataFrame([], "user_id long, position int, movie_id long, title string, bias_prediction double, prediction double")
+        bias = biases.fit_biases(rows, lam=models.LAM, store=workspace.store)
+        left = bias.predict(rows, cold="zero").withColumn("residual", F.col("rating") - F.col("prediction"))
+        vectors = workspace.store(fit_vectors(left, "residual", [factors.Shape(DEFAULT_RANK, RECOMMEND_REG)]), "recommend_factors")
+        side = lambda name: vectors.where(F.col("side") == name).select(F.col("id").alias(f"{name}_id"), "factors")
+        blank = catalog.select(F.lit(None).cast("long").alias("user_id"), "movie_id", F.lit(0).cast("long").alias("rated_epoch"))
+        movies = bias.predict(biases.with_model_keys(blank, catalog), cold="zero", prediction="bias").join(side("movie"), "movie_id")
+        seen = tables.rating_log(spark, folder).groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+        users = side("user").join(bias.tables["user"].select("user_id", F.col("b")[0].alias("bias")), "user_id").join(seen, "user_id")
+        best = recommend.best_unseen(users, movies)
+        titled = best.join(catalog.select("movie_id", "title"), "movie_id")
+        return titled.select("user_id", "position", "movie_id", "title", "bias_prediction", "prediction")
+
+    return workspace.materialize(spark, "recommended_movies", {"folder": folder}, build)
+
+
 def fit_factors_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors fitted to the training ratings themselves, scored alone on the test rows it can predict."""
     train = splits.train(spark, folder)

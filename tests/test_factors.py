@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingkit.operators import factors as operators
-from ratingkit.plans import factors, models
-from ratingkit.sources import triples
+from ratingkit.operators import recommend
+from ratingkit.plans import data, factors, models
+from ratingkit.sources import tables, triples
 
 
 def test_triples_read_back_exactly(spark, small_dir):
@@ -99,3 +100,25 @@ def test_factorization_gains_on_clean_ratings(spark, medium_dir):
     rows = factors.factorization_gain(spark, medium_dir).collect()
     assert len(rows) == 10 and len({(r.n, r.basis, r.rmse_bias) for r in rows}) == 2
     assert max(r.gain for r in rows if r.basis == "on_scale") > 0
+
+
+def test_best_unseen_movies_with_ties(spark):
+    """Made-up scores: equal predictions, a user who saw all, and seen movies that are not in the list."""
+    users = spark.createDataFrame([(1, 1.0, [1.0], [30, 99]), (2, 0.0, [-1.0], [10, 20, 30, 40])], "user_id long, bias double, factors array<float>, seen array<long>")
+    movies = spark.createDataFrame([(40, 1.0, [1.0]), (20, 2.0, [0.0]), (10, 0.0, [1.0]), (30, 9.0, [9.0])], "movie_id long, bias double, factors array<float>")
+    got = [tuple(r) for r in recommend.best_unseen(users, movies, k=2).orderBy("user_id", "position").collect()]
+    assert got == [(1, 1, 20, 3.0, 3.0), (1, 2, 40, 2.0, 3.0)]
+
+
+def test_recommendations_keep_their_laws(spark, small_dir):
+    rows = factors.recommend_movies(spark, small_dir).toPandas().sort_values(["user_id", "position"])
+    current = data.current_ratings(spark, small_dir).where("rating between 0.5 and 5").toPandas()
+    log = tables.rating_log(spark, small_dir).select("user_id", "movie_id").distinct().toPandas()
+    known = set(tables.movies(spark, small_dir).toPandas()["movie_id"]) & set(current["movie_id"])
+    seen = log[log["movie_id"].isin(known)].groupby("user_id").size()
+    sizes = rows.groupby("user_id").size()
+    for user in set(current["user_id"]):
+        assert sizes.get(user, 0) == min(10, len(known) - seen.get(user, 0))
+    assert set(rows["movie_id"]) <= known and not rows.duplicated(["user_id", "movie_id"]).any()
+    assert rows.merge(log, on=["user_id", "movie_id"]).empty
+    assert (rows.groupby("user_id")["prediction"].diff().fillna(0) <= 0).all()
