@@ -108,25 +108,27 @@ def _warm_flags(held: DataFrame, kept: DataFrame) -> DataFrame:
 def holdout_split(
     rows: DataFrame, p: float = 0.1, seed: int = 1, purpose: str = "holdout", store: Store = _keep
 ) -> DataFrame:
-    """Label rows 'dev' or 'validation'; held rows with a user or movie unseen in dev move back to dev."""
+    """Label rows 'dev' or 'validation'; held rows with a user or movie unseen in dev move back to dev, marked ``moved``."""
     cols = rows.columns
     flagged = store(stratified_flag(rows, p, seed, purpose), "holdout_flagged")
     kept = flagged.where(~F.col("held"))
     checked = _warm_flags(flagged.where(F.col("held")), kept)
     moved = F.when(F.col("warm"), F.lit("validation")).otherwise(F.lit("dev"))
-    return kept.select(*cols, F.lit("dev").alias("split")).unionByName(checked.select(*cols, moved.alias("split")))
+    return kept.select(*cols, F.lit("dev").alias("split"), F.lit(False).alias("moved")).unionByName(
+        checked.select(*cols, moved.alias("split"), (~F.col("warm")).alias("moved"))
+    )
 
 
 def train_test_split(
     rows: DataFrame, p: float = 0.2, seed: int = 1, purpose: str = "test", store: Store = _keep
 ) -> DataFrame:
-    """Label rows 'train' or 'test'; held rows with a user or movie unseen in train are dropped."""
+    """Label rows 'train' or 'test', or 'dropped' where a held row's user or movie is unseen in train."""
     cols = rows.columns
     flagged = store(stratified_flag(rows, p, seed, purpose), "test_flagged")
     kept = flagged.where(~F.col("held"))
-    checked = _warm_flags(flagged.where(F.col("held")), kept).where(F.col("warm"))
+    checked = _warm_flags(flagged.where(F.col("held")), kept)
     return kept.select(*cols, F.lit("train").alias("split")).unionByName(
-        checked.select(*cols, F.lit("test").alias("split"))
+        checked.select(*cols, F.when(F.col("warm"), F.lit("test")).otherwise(F.lit("dropped")).alias("split"))
     )
 
 

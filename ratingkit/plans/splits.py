@@ -29,23 +29,23 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return splits.stratified_flag(tables.usable_ratings(spark, folder), **HOLDOUT)
 
 
-def holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable rows labelled 'dev' or 'validation' (cold held rows moved back to dev)."""
+def _holdout(spark: SparkSession, folder: str) -> DataFrame:
 
     def build() -> DataFrame:
         return splits.holdout_split(tables.usable_ratings(spark, folder), store=workspace.store, **HOLDOUT)
 
-    out = workspace.materialize(spark, "holdout", {"folder": folder, **HOLDOUT}, build, partition_by=["split"])
-    return out.select(*tables.RATING_COLUMNS, "split")
+    return workspace.materialize(spark, "holdout", {"folder": folder, **HOLDOUT}, build, partition_by=["split", "moved"])
+
+
+def holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable rows labelled 'dev' or 'validation' (cold held rows moved back to dev)."""
+    return _holdout(spark, folder).select(*tables.RATING_COLUMNS, "split")
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    out = holdout(spark, folder)
-    if log.isEnabledFor(logging.INFO):
-        flagged = stratified_split(spark, folder).where("held").count()
-        kept = out.where(F.col("split") == "validation").count()
-        log.info("holdout: %d held rows, %d moved back to dev", flagged, flagged - kept)
-    return out
+    """The holdout; reports how many held rows moved back to dev."""
+    log.warning("holdout: %d held rows moved back to dev", _holdout(spark, folder).where("cast(moved as boolean)").count())
+    return holdout(spark, folder)
 
 
 def dev(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,23 +64,24 @@ def holdout_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def train_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Dev rows labelled 'train' or 'test'; cold test rows are dropped."""
+def _train_test(spark: SparkSession, folder: str) -> DataFrame:
     rows = dev(spark, folder)
 
     def build() -> DataFrame:
         return splits.train_test_split(rows, store=workspace.store, **TEST)
 
-    out = workspace.materialize(spark, "train_test", {"folder": folder, **TEST}, build, partition_by=["split"])
-    return out.select(*tables.RATING_COLUMNS, "split")
+    return workspace.materialize(spark, "train_test", {"folder": folder, **TEST}, build, partition_by=["split"])
+
+
+def train_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Dev rows labelled 'train' or 'test'; cold test rows are left out."""
+    return _train_test(spark, folder).where("split != 'dropped'").select(*tables.RATING_COLUMNS, "split")
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    out = train_test(spark, folder)
-    if log.isEnabledFor(logging.INFO):
-        held = splits.stratified_flag(dev(spark, folder), **TEST).where("held").count()
-        log.info("train/test: %d rows dropped as cold", held - out.where(F.col("split") == "test").count())
-    return out
+    """The train and test rows; reports how many cold test rows were dropped."""
+    log.warning("train/test: %d cold test rows dropped", _train_test(spark, folder).where("split = 'dropped'").count())
+    return train_test(spark, folder)
 
 
 def train(spark: SparkSession, folder: str) -> DataFrame:

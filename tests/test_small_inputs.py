@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ratingkit.operators import ingest, quality
-from ratingkit.plans import data
+from ratingkit.plans import data, splits
 from pyspark.sql import functions as F
 
 from ratingkit.operators import clustering, genres
@@ -59,3 +59,12 @@ def test_corrupt_epoch_and_line_ends(spark):
     assert {r["check"]: r["n"] for r in report.collect()}["late"] == 0
     lines = spark.createDataFrame([(1, "f", "12\r::34::5::6"), (2, "f", "12::34::5::6\r")], "line_id long, file_name string, line string")
     assert [r["reason"] for r in ingest.parse_rating_lines(lines).orderBy("line_id").collect()] == ["bad user_id", None]
+
+
+def test_splits_report_moved_and_dropped_rows(spark, small_dir, caplog):
+    held = splits.stratified_split(spark, small_dir).where("held").count()
+    sides = dict(splits.holdout_split(spark, small_dir).groupBy("split").count().collect())
+    assert f"{held - sides['validation']} held rows moved back" in caplog.text
+    sides = dict(splits.train_test_split(spark, small_dir).groupBy("split").count().collect())
+    dropped = splits.dev(spark, small_dir).count() - sides["train"] - sides["test"]
+    assert dropped > 0 and f"{dropped} cold test rows dropped" in caplog.text
