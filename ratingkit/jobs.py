@@ -101,6 +101,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "final_assessment": factors.final_assessment,
     "factorization_gain": factors.factorization_gain,
     "recommend_movies": factors.recommend_movies,
+    "refresh_bias_model": models.refresh_bias_model,
 }
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ratingkit import workspace
 from ratingkit.operators import biases, crossval
 from ratingkit.operators.biases import BiasModel
-from ratingkit.plans import splits
+from ratingkit.plans import data, splits
 from ratingkit.sources import tables
 
 LAM = 4.75
@@ -273,3 +273,20 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("parent_rmse") - F.col("rmse")).alias("improvement"),
         F.when(F.col("first_rmse") != F.col("rmse"), F.col("first_rmse") - F.col("rmse")).alias("overall_improvement"),
     )
+
+
+def refresh_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the delivered ratings and catalog update, refit the regularized model and show how each effect moved.
+
+    ``previous_bias`` is the effect before the deliveries, null for new keys.
+    """
+
+    def refit(rows: DataFrame, movies: DataFrame, name: str) -> DataFrame:
+        keyed = workspace.store(biases.with_model_keys(rows, movies), f"{name}_ratings")
+        return workspace.store(biases.fit_biases(keyed, lam=LAM, store=workspace.store).effect_rows(), f"{name}_effects")
+
+    new = refit(data.merge_rating_drop(spark, folder), data.upsert_movie_catalog(spark, folder), "refreshed")
+    old = refit(data.current_ratings(spark, folder), tables.movies(spark, folder), "previous")
+    old = old.select(F.col("effect").alias("old_effect"), F.col("key").alias("old_key"), F.col("bias").alias("previous_bias"))
+    same = (F.col("effect") == F.col("old_effect")) & F.col("key").eqNullSafe(F.col("old_key"))
+    return new.join(old, same, "left").select("effect", "key", "bias", "n", "previous_bias")
