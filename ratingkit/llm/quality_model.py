@@ -1,17 +1,19 @@
-"""Document quality by the perplexity of a word n-gram model trained on trusted text.
-
-Words are mapped to a fixed number of classes: the most frequent words of the
-trusted documents stand for themselves, all others for their shape (length,
-final punctuation, digits, capitals, symbols), and a word equal to the one or
-the two before it for repetition.  On these classes an interpolated modified Kneser-Ney
-trigram model is estimated: counts are summed by key across the cluster and
-joined with the counts of their contexts and with the shorter n-grams.  The
-fixed number of classes bounds the model, so it can be broadcast and no
-document's n-grams are shuffled.
+"""Document quality by the perplexity of a Kneser-Ney model of trusted text.
+
+The model gives each byte of a text a probability from the four bytes before it,
+so it knows how the words of a language are spelled and joined, also words that it
+never saw.  A word equal to the one before it counts as one rare byte, so that
+repetition stands out.  Every language has its own model, made from all its trusted text.
+
+Each task adds up the n-grams that it reads and sends each different one once.  The
+counts stay spread over the cluster by language and context.  The different n-grams of
+the documents, a few thousand documents at a time, are looked up where the counts
+are, and their bits return to these documents.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,160 +22,216 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.tables import broadcast_if_small
-from ratingkit.llm.words import Block, blocks, byte_set
+from ratingkit.llm.words import Block, blocks, mix
 from ratingkit.workspace import store
 
-CLASSES = 128  # the model has CLASSES ** 3 probabilities: 8 MB
-START, REPEAT, AGAIN, SYMBOL, DIGIT, CAPITALS, PLAIN = range(7)
-LENGTHS = np.array([4, 7, 10, 14, 20])
-FIRST_WORD = PLAIN + 2 * (len(LENGTHS) + 1)
-FREQUENT = 2000  # a word is counted where it makes up one in so many words of a block
-PRIOR_WORDS = 20
+ORDER = 5  # bytes of an n-gram; its key has the context, nearest byte first, then the byte that it judges
+KEY_BITS = np.uint64(8 * ORDER)
+KEY = (np.uint64(1) << KEY_BITS) - np.uint64(1)
+REPEAT = 0xFF  # never in UTF-8
+SHARDS = 64  # of each model
+PART_BYTES = 1 << 24
+PRIOR_BYTES = 120
 QUANTILE = 0.999
 
-SYMBOLS = byte_set(b"#*$%&|<>!=@~^{}[]\\")
-DIGITS = byte_set(b"0123456789")
-UPPER = byte_set(bytes(range(65, 91)))
-STOPS = byte_set(b".,;:?")
-
-
-def class_ids(block: Block, vocabulary: np.ndarray) -> np.ndarray:
-    """The class of every word; ``vocabulary`` has sorted word hashes."""
-    words, sizes = block.word_hashes(), block.ends - block.starts
-    inside = np.column_stack((block.starts, block.ends)).ravel()
-
-    def count(table: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(block.text) + 1, np.int64)
-        np.cumsum(table[block.text], out=total[1:])
-        return np.diff(total[inside])[::2] if len(inside) else np.zeros(0, np.int64)
-
-    out = PLAIN + 2 * np.searchsorted(LENGTHS, sizes, "right") + STOPS[block.text[block.ends - 1]]
-    out[2 * count(UPPER) > sizes] = CAPITALS
-    out[count(DIGITS) > 0] = DIGIT
-    out[count(SYMBOLS) > 0] = SYMBOL
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        out = np.where(vocabulary[at] == words, FIRST_WORD + at, out)
-    row = block.row_of_word()
-    same = np.zeros(len(words), bool)
-    same[1:] = (words[1:] == words[:-1]) & (row[1:] == row[:-1])
-    out[same] = REPEAT
-    out[1:][same[1:] & same[:-1]] = AGAIN
-    return out
-
-
-def trigrams(block: Block, vocabulary: np.ndarray) -> np.ndarray:
-    """The key of each word with the two before it, where the text begins with start marks."""
-    ids, place = class_ids(block, vocabulary), np.arange(len(block.starts)) - block.bounds[:-1][block.row_of_word()]
-    before = [np.where(place >= k, np.concatenate((np.zeros(k, np.int64), ids[: len(ids) - k]))[: len(ids)], START) for k in (2, 1)]
-    return (before[0] * CLASSES + before[1]) * CLASSES + ids
-
-
-def frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every n-gram that lies in one text, and its row.
+
+    For a word equal to the one before it there is one n-gram: that word's end, and ``REPEAT``.
+    """
+    words, row_of_word = block.word_hashes(), block.row_of_word()
+    again = 1 + np.flatnonzero((words[1:] == words[:-1]) & (row_of_word[1:] == row_of_word[:-1]))
+    size = max(0, len(block.text) - ORDER + 1)
+    codes, edges = block.text.astype(np.uint64), np.zeros(len(block.text) + 1, np.int8)
+    after = block.ends[again - 1]
+    codes[after] = REPEAT
+    keys = codes[ORDER - 1 :].copy()
+    codes[after] = block.text[after]
+    for k in range(ORDER - 1):
+        keys |= codes[k : k + size] << np.uint64(8 * (k + 1))
+    np.add.at(edges, after + 1, 1)
+    np.add.at(edges, block.ends[again], -1)
+    row = np.repeat(np.arange(len(block)), np.diff(block.rows))
+    used = (row[ORDER - 1 :] == row[:size]) & (np.cumsum(edges[:-1], dtype=np.int8)[ORDER - 1 :] == 0)
+    return keys[used], row[:size][used]
+
+
+def add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys with their sums."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Differences of 64-bit values, which are small for sorted keys, compressed."""
+    return zlib.compress(np.diff(values.view(np.uint64), prepend=np.uint64(0)).tobytes(), 1)
+
+
+def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(np.frombuffer(zlib.decompress(x), np.uint64), dtype=np.uint64) for x in column.to_pylist()]
+
+
+def numbered(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Put the number of a range of ids before the columns; rows without an id are dealt out by the length of their text."""
+    for batch in batches:
+        ids = batch.column("doc_id")
+        sizes = np.diff(np.frombuffer(batch.column("text").fill_null("").cast(pa.large_string()).buffers()[1], np.int64)[: len(ids) + 1])
+        part = np.where(ids.is_null().to_numpy(False), sizes % (len(bounds) + 1), np.searchsorted(bounds, ids.fill_null(0).to_numpy(), "right"))
+        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), *batch.columns], ["part", *batch.schema.names])
+
+
+def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different n-grams of each part and model in a batch, packed by shard."""
     for batch in batches:
-        for block in blocks(batch.column(0)):
-            words, n = np.unique(block.word_hashes(), return_counts=True)
-            often = n * FREQUENT >= len(block.starts)
-            yield pa.RecordBatch.from_arrays([pa.array(words[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
+        models = batch.column("model").dictionary_encode()
+        names, parts = models.dictionary.to_pylist(), batch.column("part").to_numpy()
+        pairs, group = np.unique(np.column_stack((parts, models.indices.to_numpy())), axis=0, return_inverse=True)
+        group, found = group.ravel().astype(np.uint64) << KEY_BITS, []
+        for block in blocks(batch.column("text")):
+            keys, row = ngrams(block)
+            found.append(np.unique(keys | group[block.first_row + row], return_counts=True))
+        if not found:
+            continue
+        keys, n = add_up(*(np.concatenate(x) for x in zip(*found)))
+        shard = mix(keys >> np.uint64(24) & np.uint64(0xFFFF)) % np.uint64(SHARDS)
+        label = (keys >> KEY_BITS) * np.uint64(SHARDS) + shard
+        order = np.argsort(label, kind="stable")
+        keys, n, label = keys[order] & KEY, n[order], label[order]
+        cuts = np.flatnonzero(np.diff(label, prepend=label[:1] + np.uint64(1)))
+        spans = list(zip(cuts, [*cuts[1:], len(keys)]))
+        own = [pairs[int(x) // SHARDS] for x in label[cuts]]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([int(p) for p, _ in own], pa.int64()), pa.array([names[m] for _, m in own], pa.string()), pa.array((label[cuts] % np.uint64(SHARDS)).astype(np.int32)),
+                pa.array([packed(keys[a:b]) for a, b in spans], pa.binary()), pa.array([packed(n[a:b]) for a, b in spans], pa.binary()),
+            ],
+            ["part", "model", "shard", "keys", "n"],
+        )
 
 
-def trigram_counts(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+def sum_counts(counts: pa.Table) -> pa.Table:
+    """One row for all rows of a shard."""
+    keys, n = add_up(*(np.concatenate(unpacked(counts[c])) for c in ("keys", "n")))
+    sums = [pa.array([packed(x)], pa.binary()) for x in (keys, n)]
+    return pa.table([*(counts[c][:1] for c in ("part", "model", "shard")), *sums], ["part", "model", "shard", "keys", "n"])
+
+
+def discounts(n: np.ndarray) -> np.ndarray:
+    """What modified Kneser-Ney smoothing takes from each count."""
+    of = np.maximum(np.bincount(np.minimum(n, 5), minlength=6), 1)
+    y = of[1] / (of[1] + 2 * of[2])
+    return np.array([0, *(np.clip(k - (k + 1) * y * of[k + 1] / of[k], 0.1, k - 0.1) for k in (1, 2, 3))])[np.minimum(n, 3)]
+
+
+def bits_of(asked: np.ndarray, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Bits of the n-grams asked for, from the sorted n-grams of their shard.
+
+    A shard has all n-grams whose two nearest context bytes it owns, so the
+    shorter contexts down to these two are complete here.  Below them every byte
+    is equally likely.
+    """
+    shorter = lambda x: x >> np.uint64(16) << np.uint64(8) | x & np.uint64(255)
+    levels = []
+    for _ in range(ORDER - 2):
+        levels.append((asked, keys, n))
+        asked, (keys, n) = shorter(asked), np.unique(shorter(keys), return_counts=True)
+    p = np.full(len(asked), 1 / 256)
+    for asked, keys, n in reversed(levels if len(keys) else []):
+        cut = discounts(n)
+        contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
+        total = np.add.reduceat(n, first)
+        rest = np.add.reduceat(cut, first) / total
+        context = np.minimum(np.searchsorted(contexts, asked >> np.uint64(8)), len(contexts) - 1)
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        own = np.where(keys[at] == asked, n[at] - cut[at], 0)
+        p = np.where(contexts[context] == asked >> np.uint64(8), own / total[context] + rest[context] * p, p)
+    return -np.log2(p).astype(np.float32)
+
+
+def look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    """The bits of each row's n-grams, all of one shard of one model."""
+    none = np.zeros(0, np.uint64)
+    seen, n = (np.concatenate([none, *unpacked(counts[c])]) for c in ("keys", "n"))
+    keys = unpacked(asked["keys"])
+    bits = bits_of(np.concatenate([none, *keys]), *add_up(seen, n.view(np.int64)))
+    ends = np.cumsum([0, *map(len, keys)])
+    values = pa.array([bits[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+    return asked.select(["part", "model", "keys"]).append_column("bits", values)
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each part in a batch as one compressed value."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
-        total = np.zeros(CLASSES**3, np.int64)
-        for block in blocks(batch.column(0)):
-            np.add.at(total, trigrams(block, vocabulary), 1)
-        keys = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[keys])], ["key", "n"])
+        parts = batch.column("part").to_numpy()
+        for part in np.unique(parts):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
+                out.write_batch(batch.filter(pa.array(parts == part)))
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["part", "documents"])
+
+
+def score(documents: pa.Table, found: pa.Table) -> pa.Table:
+    """Bits of every document of a part, from the bits of the part's n-grams."""
+    number = {name: k for k, name in enumerate(dict.fromkeys(found["model"].to_pylist()))}
+    keys = [own | np.uint64(number[m]) << KEY_BITS for m, own in zip(found["model"].to_pylist(), unpacked(found["keys"]))]
+    keys, first = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_index=True)
+    bits, out = np.frombuffer(b"".join(found["bits"].to_pylist()), np.float32)[first], []
+    for stream in documents["documents"].to_pylist():
+        for batch in pa.ipc.open_stream(stream):
+            own = np.array([number.get(m, 0) for m in batch.column("model").to_pylist()], np.uint64) << KEY_BITS
+            for block in blocks(batch.column("text")):
+                asked, row = ngrams(block)
+                value = bits[np.searchsorted(keys, asked | own[block.first_row + row])] if len(asked) else np.zeros(0)
+                columns = [batch.column(k).slice(block.first_row, len(block)) for k in ("doc_id", "lang", "trusted")]
+                sums = [np.diff(block.bounds), np.bincount(row, minlength=len(block)), np.bincount(row, value, len(block))]
+                out.append(pa.RecordBatch.from_arrays([*columns, *map(pa.array, sums)], ["doc_id", "lang", "trusted", "n_words", "n_grams", "bits"]))
+    return pa.Table.from_batches(out)
 
 
-def smooth(counts: DataFrame, context: list[str], shorter: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """One order of the interpolated model.
+def score_documents(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Bits of every text under the model of its language, or of all trusted text if its language has none.
 
-    ``counts`` has the n-gram's words and ``n``.  Returns the n-grams with their
-    probability ``p``, and each context with ``rest``, the part of its
-    probability that is left to the shorter n-grams (``shorter``; for single
-    words: an equal share for every class).
+    Each half of the trusted documents is scored by the model of the other half:
+    a model knows the texts it was made from too well to set a threshold by them.
     """
-    ones, twos, threes, fours = (F.greatest(F.sum((F.col("n") == k).cast("int")), F.lit(1)) for k in (1, 2, 3, 4))
-    y = ones / (ones + 2 * twos)
-    cuts = counts.agg(
-        F.greatest(1 - 2 * y * twos / ones, F.lit(0.1)).alias("d1"),
-        F.greatest(2 - 3 * y * threes / twos, F.lit(0.1)).alias("d2"),
-        F.greatest(3 - 4 * y * fours / threes, F.lit(0.1)).alias("d3"),
-    ).first() or (0.5, 0.5, 0.5)
-    d1, d2, d3 = (min(max(d or 0.5, 0.1), k) for d, k in zip(cuts, (0.9, 1.9, 2.9)))
-    cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-    contexts = counts.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("rest"))
-    if context:
-        shares = counts.join(contexts, context)
-        below = shorter.select(*[c for c in shorter.columns if c != "p"], F.col("p").alias("below"))
-        shares = shares.join(below, [c for c in below.columns if c != "below"])
-    else:
-        total, rest = contexts.first()[:2] if counts.head(1) else (1, 1.0)
-        shares = counts.withColumns({"total": F.lit(total), "rest": F.lit(rest), "below": F.lit(1 / CLASSES)})
-    p = (F.col("n") - cut) / F.col("total") + F.col("rest") * F.col("below")
-    words = [c for c in counts.columns if c != "n"]
-    return shares.select(*words, p.alias("p")), contexts.drop("total")
-
-
-def train(trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary and the bits of every class trigram, from all texts of the one column given."""
-    top = (
-        trusted.mapInArrow(frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(CLASSES - FIRST_WORD)
-    )
-    vocabulary = np.sort(np.array([row.word for row in top.collect()], np.int64).view(np.uint64))
-    counts = trusted.mapInArrow(lambda batches: trigram_counts(batches, vocabulary), "key long, n long")
-    triples = store(
-        counts.groupBy("key").agg(F.sum("n").alias("n")).selectExpr(
-            f"cast(key div {CLASSES * CLASSES} as int) as a", f"cast(key div {CLASSES} % {CLASSES} as int) as b", f"cast(key % {CLASSES} as int) as c", "n"
-        ),
-        "trigram_counts",
+    known = texts.join(trusted, "doc_id", "left_semi").select(F.col("lang").alias("known_lang")).distinct()
+    known = broadcast_if_small(store(known.withColumn("known", F.lit(True)), "trusted_languages"))
+    half, lang = F.pmod(F.xxhash64("doc_id"), F.lit(2)), F.coalesce(F.concat(F.lit("="), "lang"), F.lit("null"))
+    marked = texts.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").join(known, F.col("lang").eqNullSafe(F.col("known_lang")), "left")
+    model = F.when(F.col("trusted"), F.concat((1 - half).cast("string"), lang)).when(F.col("known"), lang).otherwise("all")
+    marked = marked.select("doc_id", "lang", F.coalesce("trusted", F.lit(False)).alias("trusted"), model.alias("model"), "text")
+
+    schema = "part long, model string, shard int, keys binary, n binary"
+    counts = marked.where("trusted").select(half.alias("part"), lang.alias("model"), "text").mapInArrow(count_ngrams, schema)
+    models = F.explode(F.array(F.concat(F.col("part").cast("string"), "model"), "model", F.lit("all")))
+    counts = counts.groupBy("part", "model", "shard").applyInArrow(sum_counts, schema).select(models.alias("model"), "shard", "keys", "n")
+
+    parts = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
+    shares = [k / parts for k in range(1, parts)]
+    bounds = texts.agg(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] if shares else None
+    bounds = np.array(bounds or [], np.int64)
+    asked = marked.mapInArrow(lambda batches: count_ngrams(numbered(batches, bounds)), schema).drop("n")
+    found = asked.groupBy("model", "shard").cogroup(counts.groupBy("model", "shard")).applyInArrow(look_up, "part long, model string, keys binary, bits binary")
+    documents = marked.mapInArrow(lambda batches: pack(numbered(batches, bounds)), "part long, documents binary")
+    return documents.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
+        score, "doc_id long, lang string, trusted boolean, n_words long, n_grams long, bits double"
     )
-    pairs = store(triples.groupBy("b", "c").agg(F.count("*").alias("n")), "bigram_counts")
-    single, _ = smooth(pairs.groupBy("c").agg(F.count("*").alias("n")), [], None)
-    double, after_one = smooth(pairs, ["b"], single)
-    triple, after_two = smooth(triples, ["a", "b"], double)
-
-    p1 = np.full(CLASSES, 1e-6)
-    for row in single.collect():
-        p1[row.c] = row.p
-    rest = np.ones(CLASSES)
-    for row in after_one.collect():
-        rest[row.b] = row.rest
-    p2 = rest[:, None] * p1[None, :]
-    for row in double.collect():
-        p2[row.b, row.c] = row.p
-    rest = np.ones((CLASSES, CLASSES), np.float32)
-    for row in after_two.collect():
-        rest[row.a, row.b] = row.rest
-    p3 = rest[:, :, None] * p2[None, :, :].astype(np.float32)
-    seen = triple.toArrow()
-    p3[tuple(seen.column(k).to_numpy() for k in "abc")] = seen.column("p").to_numpy()
-    return vocabulary, -np.log2(p3).ravel().astype(np.float32)
-
-
-def score_batches(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    vocabulary, bits = model.value
-    for batch in batches:
-        for block in blocks(batch.column(2)):
-            total = np.concatenate(([0.0], np.cumsum(bits[trigrams(block, vocabulary)], dtype=np.float64)))
-            own = [batch.column(k).slice(block.first_row, len(block)) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(np.diff(block.bounds)), pa.array(np.diff(total[block.bounds]))], ["doc_id", "lang", "n_words", "bits"]
-            )
 
 
 def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Perplexity of every whole text, and whether it stays below its language's threshold.
+    """Perplexity per byte of every whole text, and whether it stays below its language's threshold.
 
     Trusted text is every document with ``quality`` 1 and without ``toxic`` 1 in
     ``labels``.  ``documents`` has ``doc_id``, ``text`` (null: empty) and
     ``lang``; other columns are ignored, and every input row gives one row with
     ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
-    A short text says little, so each is scored as if ``PRIOR_WORDS`` average
-    words stood before it; an empty one is average and stays.  The threshold is
+    A short text says little, so each is scored as if ``PRIOR_BYTES`` average
+    bytes stood before it; an empty one is average and stays.  The threshold is
     the given quantile of the language's trusted documents; a language without
     any uses that of all.  Without trusted text at all, everything stays.
     """
@@ -181,13 +239,11 @@ def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float =
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")
     )
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    trusted = store(trusted.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id"), "trusted_ids")
-    trusted = broadcast_if_small(trusted)
-    model = documents.sparkSession.sparkContext.broadcast(train(texts.join(trusted, "doc_id", "left_semi").select("text")))
-    scored = store(texts.mapInArrow(lambda batches: score_batches(batches, model), "doc_id long, lang string, n_words long, bits double"), "text_bits")
-    known = scored.join(trusted, "doc_id", "left_semi")
-    mean = known.agg(F.sum("bits") / F.sum("n_words")).first()[0] or 0.0
-    value = (F.col("bits") + PRIOR_WORDS * mean) / (F.col("n_words") + PRIOR_WORDS)
+    trusted = trusted.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
+    scored = store(score_documents(texts, broadcast_if_small(store(trusted, "trusted_ids"))), "text_bits")
+    known = scored.where("trusted")
+    mean = known.agg(F.try_divide(F.sum("bits"), F.sum("n_grams"))).first()[0] or 0.0
+    value = (F.col("bits") + PRIOR_BYTES * mean) / (F.col("n_grams") + PRIOR_BYTES)
     at = F.percentile_approx(value, quantile, 100_000)
     overall = known.agg(at).first()[0]
     limits = store(known.groupBy(F.col("lang").alias("known_lang")).agg(at.alias("bound")), "quality_bounds")
