@@ -1,12 +1,14 @@
-"""Quality rules whose cutoffs come with a proven limit on false rejections.
-
-Every document gets a few shares (symbols, capitals, repeated words, repeated
-lines).  On labelled documents, a cutoff for a share may be used in a stratum (a
-language) only if an exact binomial test shows that it rejects no more than
-the allowed part of the good documents there.  All tests of all strata, rules
-and cutoffs together are wrong with a probability of ``DELTA`` at most
-(Bonferroni).  Among the proven cutoffs the one that best parts bad from good
-documents is taken; a stratum with too few labels gets none and rejects nothing.
+"""Quality rules whose cutoff comes with a proven limit on false rejections.
+
+Every document gets a few shares (symbols, capitals, repeated words, copied
+lines).  Its score is the largest of them, each in percent of a customary limit.
+On labelled documents, a cutoff for the score may be used in a stratum (a
+language) only if an exact binomial test shows that it rejects no more than the
+allowed part of the good documents there.  Cutoffs are tested from the strictest
+on, until one fails, which needs no correction for their number; the strata
+share ``DELTA``, the probability that any test is wrong.  Among the proven
+cutoffs the one that best parts bad from good documents is taken; a stratum with
+too few labels gets none and rejects nothing.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from ratingkit.llm.tables import broadcast_if_small
 from ratingkit.llm.words import CODES, Block, blocks, byte_set, mix, per_row
 from ratingkit.workspace import store
 
-RULES = ("symbol_share", "capital_share", "repeat_share", "copied_line_share")
-CUTOFFS = range(1, 101)  # percent
-RISK = 0.02  # of good documents, for all rules of a stratum together
+#: Parts, wholes and the percentage at which a text is commonly called bad.
+RULES = (("n_symbols", "word_chars", 10), ("n_capitals", "word_chars", 30), ("n_repeat_words", "n_words", 50), ("n_dup_lines", "n_lines", 30))
+MOST = 1000  # higher scores count as this one
+RISK = 0.02  # of good documents of a stratum
 DELTA = 0.05
 
 SYMBOLS = byte_set(b"#*$%&|<>")
@@ -99,23 +102,17 @@ def allowed_rejections(good: int, risk: float, level: float) -> int:
 
 
 def choose_cutoffs(histogram: list, risk: float, delta: float) -> list[tuple]:
-    """(lang, cutoff per rule) from rows of lang, rule, percent, good, bad; a cutoff of None is never reached."""
+    """(lang, cutoff) from rows of lang, score, good, bad; a cutoff of None is never reached."""
     strata: dict = {}
-    for lang, rule, percent, good, bad in histogram:
-        table = strata.setdefault(lang, np.zeros((len(RULES), 2, 101), np.int64))
-        table[rule, 0, percent] += good
-        table[rule, 1, percent] += bad
-    level = delta / max(1, len(strata) * len(RULES) * len(CUTOFFS))
+    for lang, score, good, bad in histogram:
+        strata.setdefault(lang, np.zeros((2, MOST + 1), np.int64))[:, score] += (good, bad)
     chosen = []
     for lang, table in strata.items():
-        rejected = table[:, :, ::-1].cumsum(axis=2)[:, :, ::-1]  # with that percentage or more
-        cutoffs = []
-        for good, bad in rejected:
-            most = allowed_rejections(int(good[0]), risk / len(RULES), level)
-            gain = bad / max(1, bad[0]) - good / max(1, good[0])
-            proven = [c for c in CUTOFFS if good[c] <= most and gain[c] > 0]
-            cutoffs.append(max(proven, key=lambda c: (gain[c], c), default=None))
-        chosen.append((lang, *cutoffs))
+        good, bad = table[:, ::-1].cumsum(axis=1)[:, ::-1]  # with that score or more
+        most = allowed_rejections(int(good[0]), risk, delta / len(strata))
+        gain = bad / max(1, bad[0]) - good / max(1, good[0])
+        proven = [c for c in range(1, MOST + 1) if good[c] <= most and gain[c] > 0]
+        chosen.append((lang, max(proven, key=lambda c: (gain[c], c), default=None)))
     return chosen
 
 
@@ -129,20 +126,15 @@ def quality_rules(documents: DataFrame, labels: DataFrame, risk: float = RISK, d
 
     A document fails the base rules with under 50 words, or if over half of
     them stand in a three-word window that occurs twice or more.  ``kept`` is
-    false then, or if a share reaches the cutoff of its stratum.
+    false then, or if the score reaches the cutoff of its stratum.
     """
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")
     )
     schema = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS)
     counts = store(texts.mapInArrow(count_batches, schema), "rule_counts")
-    share = lambda part, whole: F.coalesce(F.least(F.floor(F.try_divide(100 * F.col(part), F.col(whole))), F.lit(100)), F.lit(0)).cast("int")
-    shares = {
-        "symbol_share": share("n_symbols", "word_chars"),
-        "capital_share": share("n_capitals", "word_chars"),
-        "repeat_share": share("n_repeat_words", "n_words"),
-        "copied_line_share": share("n_dup_lines", "n_lines"),
-    }
+    shares = [F.coalesce(F.try_divide(10_000 * F.col(part), limit * F.col(whole)), F.lit(0.0)) for part, whole, limit in RULES]
+    score = F.least(F.floor(F.greatest(*shares)), F.lit(MOST)).cast("int")
     known = (
         labels.where("quality in (0, 1) and doc_id is not null")
         .groupBy("doc_id")
@@ -150,23 +142,19 @@ def quality_rules(documents: DataFrame, labels: DataFrame, risk: float = RISK, d
         .where("quality = most")
         .select("doc_id", "quality")
     )
-    fewest = math.ceil(math.log(delta / (len(RULES) * len(CUTOFFS))) / math.log1p(-risk / len(RULES)))
-    labelled = counts.select("doc_id", "lang", F.array(*shares.values()).alias("shares")).join(known, "doc_id")
-    per_bin = (
-        labelled.select("lang", "quality", F.posexplode("shares").alias("rule", "percent"))
-        .groupBy("lang", "rule", "percent")
+    fewest = math.ceil(math.log(delta) / math.log1p(-risk))
+    per_score = (
+        counts.select("doc_id", "lang", score.alias("score"))
+        .join(known, "doc_id")
+        .groupBy("lang", "score")
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     )
-    per_bin = store(per_bin, "rule_histogram")
-    enough = per_bin.where("rule = 0").groupBy("lang").agg(F.sum("good").alias("n")).where(F.col("n") >= fewest)
-    usable = per_bin.join(enough.select(F.col("lang").alias("known")), F.col("lang").eqNullSafe(F.col("known")), "left_semi")
-    cutoffs = counts.sparkSession.createDataFrame(
-        choose_cutoffs(usable.collect(), risk, delta), "stratum string, " + ", ".join(f"{r}_cutoff int" for r in RULES)
-    )
+    per_score = store(per_score, "score_histogram")
+    enough = per_score.groupBy("lang").agg(F.sum("good").alias("n")).where(F.col("n") >= fewest)
+    usable = per_score.join(enough.select(F.col("lang").alias("known")), F.col("lang").eqNullSafe(F.col("known")), "left_semi")
+    cutoffs = counts.sparkSession.createDataFrame(choose_cutoffs(usable.collect(), risk, delta), "stratum string, cutoff int")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rejected = F.lit(False)
-    for rule, value in shares.items():
-        rejected = rejected | F.coalesce(value >= F.col(f"{rule}_cutoff"), F.lit(False))
+    rejected = F.coalesce(score >= F.col("cutoff"), F.lit(False))
     return counts.join(broadcast_if_small(cutoffs), F.col("lang").eqNullSafe(F.col("stratum")), "left").select(
         "doc_id", *COUNTS[:5], failed.alias("base_failed"), (~failed & ~rejected).alias("kept")
     )
