@@ -1,10 +1,10 @@
 """Secrets in texts: fixed patterns, and strings of high entropy.
 
 Assignments of credentials, access keys and long hexadecimal strings are always
-reported.  Other long strings with digits are scanned by a window of
-``WINDOW`` characters.  The window's Shannon entropy is kept up to date from
+reported.  Other long strings with digits, or of letters in mixed case, are scanned
+by a window of ``WINDOW`` characters.  The window's Shannon entropy is kept up to date from
 character counts as it moves, and compared with a bound for the character class
-of the string (hexadecimal, or letters and digits).  Well-known harmless
+of the string (hexadecimal, letters, or letters and digits).  Well-known harmless
 strings are on an allow-list.
 """
 
@@ -21,12 +21,14 @@ ACCESS = r"AKIA[A-Z0-9]++"
 HEX = r"[0-9a-f]{24,}+"
 WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
-#: Least bits per character of a window; 20 random characters have about 3.4 and 4.1.
-LEAST_BITS = {"^[0-9A-Fa-f]+$": 3.0, "": 3.8}
+#: Letters alone, with a capital behind a small letter and twice two capitals at most one letter apart: unlike most words and joined names.
+LETTERS = r"^(?=.*[a-z][A-Z])(?=(?:.*[A-Z][a-z]?[A-Z]){2})[A-Za-z]+=*$"
+#: Least bits per character of a window; 20 random characters have about 3.4, 3.9 and 4.1.
+LEAST_BITS = {"^[0-9A-Fa-f]+$": 3.0, LETTERS: 3.7, "": 3.8}
 #: Identifiers, documentation examples, alphabets, and words or dates joined by signs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|(?i:example|sample|placeholder|x{6,}|abcdefgh|12345678|qwertz|qwerty)"
-    r"|^(?:[A-Za-z]+|[0-9]{1,8})(?:[-_/+=](?:[A-Za-z]+|[0-9]{1,8}))*[-_/+=]*$|^[0-9_/+=-]+$"
+    r"|^(?:[A-Za-z]+|[0-9]{1,8})(?:[-_/+=](?:[A-Za-z]+|[0-9]{1,8}))+[-_/+=]*$|^[0-9_/+=-]+$"
 )
 
 
@@ -74,7 +76,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         F.filter(find(text, ACCESS, text.contains("AKIA")), lambda s: F.length(s.text) >= 20).alias("access"),
         find(text, HEX).alias("hex"),
         F.filter(
-            find(text, CANDIDATE, text.rlike("[0-9]")), lambda s: s.text.rlike("[0-9]") & s.text.rlike("[A-Za-z]") & ~s.text.rlike(ALLOWED)
+            find(text, CANDIDATE, text.rlike("[0-9]|[a-z][A-Z]")),
+            lambda s: (s.text.rlike("[0-9]") & s.text.rlike("[A-Za-z]") | s.text.rlike(LETTERS)) & ~s.text.rlike(ALLOWED),
         ).alias("candidates"),
     )
     found = store(found, "secrets")
