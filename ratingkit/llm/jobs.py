@@ -1,7 +1,8 @@
-"""Jobs over a dataset folder with ``documents``, ``labels`` and ``benchmark`` tables.
+"""Jobs over a dataset folder with ``documents``, ``labels``, ``benchmark`` and ``pages`` tables.
 
-Each takes the session and the folder and returns one row per document, but for
-``benchmark_leaks``, which returns the leaks.  Tokenizer files are looked up in
+Each takes the session and the folder.  Most return one row per document;
+``benchmark_leaks`` returns the leaks, ``filter_audit`` counts, ``main_texts`` one row
+per page and ``document_search`` the best documents of each benchmark item.  Tokenizer files are looked up in
 the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,6 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingkit.llm.decontaminate import find_leaks
+from ratingkit.llm.filter_audit import audit_filters
+from ratingkit.llm.lexical_search import search_documents
+from ratingkit.llm.main_text import extract_main_text
 from ratingkit.llm.mixing import mix_sources
 from ratingkit.llm.near_dup import near_duplicates
 from ratingkit.llm.pii import find_personal_data, personal_data_digest
@@ -70,3 +74,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def document_search(spark: SparkSession, folder: str) -> DataFrame:
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
