@@ -209,7 +209,7 @@ def search_group(texts: DataFrame, items: list) -> DataFrame:
     vectors = counts.where("doc_id is not null and size(terms) > 0").mapInArrow(
         lambda batches: impact_vectors(batches, shared_weights.value, n_documents, n_terms), VECTORS
     )
-    vectors = store(vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "impact_vectors")
+    vectors = store(vectors.repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length")), "impact_vectors")
 
     order = np.lexsort((-weights[term], item))
     size = np.bincount(item, minlength=len(items))

@@ -27,7 +27,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_VALID = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 NUMBER = r"(?<![A-Za-z0-9.+-])[0-9(]++(?:[ ().-]{1,2}[0-9]++){1,6}(?![A-Za-z0-9])"
-SPELLED = r"(?<![A-Za-z0-9])[A-Za-z0-9._-]++ ?[(\[](?:at|@)[)\]] ?[A-Za-z0-9-]++(?: ?[(\[](?:dot|\.)[)\]] ?[A-Za-z0-9-]++)+"
+SPELLED = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[(\[](?:at|@)[)\]] ?[A-Za-z0-9-]++(?: ?[(\[](?:dot|\.)[)\]] ?[A-Za-z0-9-]++)++"
 #: Words that announce personal data, in English, German, French and Spanish.
 GAZETTEER = (
     "phone tel telephone mobile cell call fax ssn passport iban account card mail email contact "

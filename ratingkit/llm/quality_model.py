@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.llm.tables import broadcast_if_small
+from ratingkit.llm.tables import broadcast_if_small, slices
 from ratingkit.llm.words import Block, blocks, mix
 from ratingkit.workspace import store
 
@@ -29,8 +30,11 @@ ORDER = 5  # bytes of an n-gram; its key has the context, nearest byte first, th
 KEY_BITS = np.uint64(8 * ORDER)
 KEY = (np.uint64(1) << KEY_BITS) - np.uint64(1)
 REPEAT = 0xFF  # never in UTF-8
-SHARDS = 64  # of each model
 PART_BYTES = 1 << 24
+PARTS = 256  # of the documents that ask one task for bits
+RANGES = 50_000  # of ids; more parts than these share a range by hash
+SHARDS = (64, 4096)  # of each model, by the size of the corpus
+SLICE = 1 << 22
 PRIOR_BYTES = 120
 QUANTILE = 0.999
 
@@ -70,22 +74,27 @@ def packed(values: np.ndarray) -> bytes:
     return zlib.compress(np.diff(values.view(np.uint64), prepend=np.uint64(0)).tobytes(), 1)
 
 
-def unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+def unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.cumsum(np.frombuffer(zlib.decompress(x), np.uint64), dtype=np.uint64) for x in column.to_pylist()]
 
 
-def numbered(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Put the number of a range of ids before the columns; rows without an id are dealt out by the length of their text."""
+def numbered(batches: Iterator[pa.RecordBatch], bounds: np.ndarray, shares: int) -> Iterator[pa.RecordBatch]:
+    """Put the number of a part before the columns: a range of ids, or one of its shares by hash.
+
+    Rows without an id are dealt out by the length of their text.
+    """
     for batch in batches:
         ids = batch.column("doc_id")
-        sizes = np.diff(np.frombuffer(batch.column("text").fill_null("").cast(pa.large_string()).buffers()[1], np.int64)[: len(ids) + 1])
-        part = np.where(ids.is_null().to_numpy(False), sizes % (len(bounds) + 1), np.searchsorted(bounds, ids.fill_null(0).to_numpy(), "right"))
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(False).astype(np.int64)
+        known = ids.fill_null(0).to_numpy()
+        part = np.where(ids.is_null().to_numpy(False), sizes % (len(bounds) + 1), np.searchsorted(bounds, known, "right"))
+        part = part * shares + (mix(known.astype(np.uint64)) % np.uint64(shares)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int64)), *batch.columns], ["part", *batch.schema.names])
 
 
-def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different n-grams of each part and model in a batch, packed by shard."""
-    for batch in batches:
+def count_ngrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """The different n-grams of each part and model in a slice of a batch, packed by shard."""
+    for batch in (part for batch in batches for part in slices(batch, "text", SLICE)):
         models = batch.column("model").dictionary_encode()
         names, parts = models.dictionary.to_pylist(), batch.column("part").to_numpy()
         pairs, group = np.unique(np.column_stack((parts, models.indices.to_numpy())), axis=0, return_inverse=True)
@@ -96,27 +105,34 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not found:
             continue
         keys, n = add_up(*(np.concatenate(x) for x in zip(*found)))
-        shard = mix(keys >> np.uint64(24) & np.uint64(0xFFFF)) % np.uint64(SHARDS)
-        label = (keys >> KEY_BITS) * np.uint64(SHARDS) + shard
+        shard = mix(keys >> np.uint64(24) & np.uint64(0xFFFF)) % np.uint64(shards)
+        label = (keys >> KEY_BITS) * np.uint64(shards) + shard
         order = np.argsort(label, kind="stable")
         keys, n, label = keys[order] & KEY, n[order], label[order]
         cuts = np.flatnonzero(np.diff(label, prepend=label[:1] + np.uint64(1)))
         spans = list(zip(cuts, [*cuts[1:], len(keys)]))
-        own = [pairs[int(x) // SHARDS] for x in label[cuts]]
+        own = [pairs[int(x) // shards] for x in label[cuts]]
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([int(p) for p, _ in own], pa.int64()), pa.array([names[m] for _, m in own], pa.string()), pa.array((label[cuts] % np.uint64(SHARDS)).astype(np.int32)),
+                pa.array([int(p) for p, _ in own], pa.int64()), pa.array([names[m] for _, m in own], pa.string()), pa.array((label[cuts] % np.uint64(shards)).astype(np.int32)),
                 pa.array([packed(keys[a:b]) for a, b in spans], pa.binary()), pa.array([packed(n[a:b]) for a, b in spans], pa.binary()),
             ],
             ["part", "model", "shard", "keys", "n"],
         )
 
 
-def sum_counts(counts: pa.Table) -> pa.Table:
-    """One row for all rows of a shard."""
-    keys, n = add_up(*(np.concatenate(unpacked(counts[c])) for c in ("keys", "n")))
-    sums = [pa.array([packed(x)], pa.binary()) for x in (keys, n)]
-    return pa.table([*(counts[c][:1] for c in ("part", "model", "shard")), *sums], ["part", "model", "shard", "keys", "n"])
+def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all rows of a shard, which are added up as they come."""
+    keys = n = waiting_keys = waiting_n = np.zeros(0, np.uint64)
+    for batch in batches:
+        for own_keys, own_n in zip(unpacked(batch["keys"]), unpacked(batch["n"])):
+            waiting_keys, waiting_n = np.concatenate((waiting_keys, own_keys)), np.concatenate((waiting_n, own_n))
+            if len(waiting_keys) > max(len(keys), SLICE // 8):
+                keys, n = add_up(np.concatenate((keys, waiting_keys)), np.concatenate((n, waiting_n)))
+                waiting_keys = waiting_n = keys[:0]
+        names = [batch[c][:1] for c in ("part", "model", "shard")]
+    keys, n = add_up(np.concatenate((keys, waiting_keys)), np.concatenate((n, waiting_n)))
+    yield pa.RecordBatch.from_arrays([*names, *(pa.array([packed(x)], pa.binary()) for x in (keys, n))], ["part", "model", "shard", "keys", "n"])
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -206,17 +222,25 @@ def score_documents(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     marked = marked.select("doc_id", "lang", F.coalesce("trusted", F.lit(False)).alias("trusted"), model.alias("model"), "text")
 
     schema = "part long, model string, shard int, keys binary, n binary"
-    counts = marked.where("trusted").select(half.alias("part"), lang.alias("model"), "text").mapInArrow(count_ngrams, schema)
+    parts = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
+    shards = min(max(SHARDS[0], parts // 64), SHARDS[1])
+    counts = marked.where("trusted").select(half.alias("part"), lang.alias("model"), "text").mapInArrow(lambda batches: count_ngrams(batches, shards), schema)
     models = F.explode(F.array(F.concat(F.col("part").cast("string"), "model"), "model", F.lit("all")))
     counts = counts.groupBy("part", "model", "shard").applyInArrow(sum_counts, schema).select(models.alias("model"), "shard", "keys", "n")
 
-    parts = -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
-    shares = [k / parts for k in range(1, parts)]
-    bounds = texts.agg(F.percentile_approx("doc_id", shares, 20 * parts)).first()[0] if shares else None
-    bounds = np.array(bounds or [], np.int64)
-    asked = marked.mapInArrow(lambda batches: count_ngrams(numbered(batches, bounds)), schema).drop("n")
-    found = asked.groupBy("model", "shard").cogroup(counts.groupBy("model", "shard")).applyInArrow(look_up, "part long, model string, keys binary, bits binary")
-    documents = marked.mapInArrow(lambda batches: pack(numbered(batches, bounds)), "part long, documents binary")
+    ranges = min(parts, RANGES)
+    bounds = texts.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)], 20 * min(ranges, 10_000))).first()[0] if ranges > 1 else None
+    bounds, shares = np.array(bounds or [], np.int64), max(1, -(-parts // RANGES))
+    # Each PARTS parts ask a copy of the counts of their own, so no task's share grows with the corpus.
+    crowd = F.floor(F.col("part") / PARTS)
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(bounds) * shares // PARTS + 1).cast("long")))
+    asked = marked.mapInArrow(lambda batches: count_ngrams(numbered(batches, bounds, shares), shards), schema).drop("n")
+    found = (
+        asked.groupBy("model", "shard", crowd.alias("crowd"))
+        .cogroup(counts.withColumn("crowd", copies).groupBy("model", "shard", "crowd"))
+        .applyInArrow(look_up, "part long, model string, keys binary, bits binary")
+    )
+    documents = marked.mapInArrow(lambda batches: pack(numbered(batches, bounds, shares)), "part long, documents binary")
     return documents.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         score, "doc_id long, lang string, trusted boolean, n_words long, n_grams long, bits double"
     )

@@ -10,6 +10,8 @@ strings are on an allow-list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']
 ACCESS = r"AKIA[A-Z0-9]++"
 HEX = r"[0-9a-f]{24,}+"
 WINDOW = 20
+PIECE = 256
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 #: Letters alone, with a capital behind a small letter and twice two capitals at most one letter apart: unlike most words and joined names.
 LETTERS = r"^(?=.*[a-z][A-Z])(?=(?:.*[A-Z][a-z]?[A-Z]){2})[A-Za-z]+=*$"
@@ -28,34 +31,37 @@ LEAST_BITS = {"^[0-9A-Fa-f]+$": 3.0, LETTERS: 3.7, "": 3.8}
 #: Identifiers, documentation examples, alphabets, and words or dates joined by signs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|(?i:example|sample|placeholder|x{6,}|abcdefgh|12345678|qwertz|qwerty)"
-    r"|^(?:[A-Za-z]+|[0-9]{1,8})(?:[-_/+=](?:[A-Za-z]+|[0-9]{1,8}))+[-_/+=]*$|^[0-9_/+=-]+$"
+    r"|^(?:[A-Za-z]++|[0-9]{1,8})(?:[-_/+=](?:[A-Za-z]++|[0-9]{1,8}))++[-_/+=]*$|^[0-9_/+=-]+$"
 )
 
 
 def most_bits(text: Column) -> Column:
     """The highest entropy of any window of a string, in bits per character."""
+    weights = F.lit([n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)])
+
+    def step(state: Column, code: Column) -> Column:
+        """Drop the window's oldest character, then add the new one; only their two counts change."""
+        full, old = F.size(state.window) == WINDOW, F.get(state.window, F.lit(0))
+        count = lambda window, c: F.size(F.filter(window, lambda x: x == c))
+        n_old = count(state.window, old)
+        kept = F.when(full, F.slice(state.window, 2, WINDOW - 1)).otherwise(state.window)
+        n_new = count(state.window, code) - F.when(full & (old == code), 1).otherwise(0)
+        left = state.total + F.when(full, F.get(weights, n_old - 1) - F.get(weights, n_old)).otherwise(0.0)
+        total = left + F.get(weights, n_new + 1) - F.get(weights, n_new)
+        # Bits only count once the window is full; the first such total follows WINDOW - 1 characters.
+        least = F.when(F.size(state.window) >= WINDOW - 1, F.least(state.least, total)).otherwise(state.least)
+        return F.struct(F.concat(kept, F.array(code)).alias("window"), total.alias("total"), least.alias("least"))
+
     codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
-    weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
-
-    def step(state: Column, move: Column) -> Column:
-        new, old = F.get(state.counts, move.new), F.get(state.counts, move.old)
-        same = move.new == move.old
-        total = state.total + F.when(same, 0.0).otherwise(
-            weight(new + 1) - weight(new) + F.when(move.old >= 0, weight(old - 1) - weight(old)).otherwise(0.0)
-        )
-        counts = F.transform(state.counts, lambda n, k: n + (k == move.new).cast("int") - (k == move.old).cast("int"))
-        bits = F.log2(F.lit(float(WINDOW))) - total / WINDOW
-        best = F.when(move.full, F.greatest(state.best, bits)).otherwise(state.best)
-        return F.struct(counts.alias("counts"), total.alias("total"), best.alias("best"))
-
-    moves = F.transform(
-        codes,
-        lambda c, k: F.struct(
-            c.alias("new"), F.when(k >= WINDOW, F.get(codes, k - WINDOW)).otherwise(-1).alias("old"), (k >= WINDOW - 1).alias("full")
-        ),
-    )
-    first = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(moves, first, step, lambda state: state.best)
+    most = WINDOW * math.log2(WINDOW)
+    first = F.struct(F.array().cast("array<int>").alias("window"), F.lit(0.0).alias("total"), F.lit(most).alias("least"))
+    return F.aggregate(codes, first, step, lambda state: (most - state.least) / WINDOW)
+
+
+def some_window_has(text: Column, bits: float) -> Column:
+    """Whether any window reaches the entropy.  Long strings are scanned in pieces that overlap, up to the first that does."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - WINDOW + 1, F.lit(1)), F.lit(PIECE - WINDOW + 1))
+    return F.exists(starts, lambda at: most_bits(F.substring(text, at, F.lit(PIECE))) >= bits)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         ).alias("candidates"),
     )
     found = store(found, "secrets")
-    random = lambda s: F.coalesce(*(F.when(s.text.rlike(kind), most_bits(s.text) >= least) for kind, least in LEAST_BITS.items()))
+    random = lambda s: F.coalesce(*(F.when(s.text.rlike(kind), some_window_has(s.text, least)) for kind, least in LEAST_BITS.items()))
     others = apart(F.col("candidates"), F.concat("assign", "access", "hex"))
     return found.select("doc_id", "assign", "access", "hex", F.filter(others, random).alias("entropy"))
 

@@ -2,10 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,end:int,text:string,before:string>>"
+CHUNK = 64
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sums_before(sizes: Column) -> Column:
+    """The sum of all sizes before each one.
+
+    Sums are taken inside chunks and over whole chunks: gathering them one by one
+    in an array would copy that array each time.
+    """
+    total = lambda xs: F.aggregate(xs, F.lit(0), lambda a, b: a + b)
+    chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(CHUNK)), lambda at: F.slice(sizes, at, CHUNK))
+
+    def inside(chunk: Column, start: Column) -> Column:
+        return F.transform(chunk, lambda _, k: start + total(F.slice(chunk, F.lit(1), k)))
+
+    return bind(
+        chunks,
+        lambda chunks: bind(
+            F.transform(chunks, total),
+            lambda totals: F.flatten(F.transform(chunks, lambda chunk, c: bind(total(F.slice(totals, F.lit(1), c)), lambda start: inside(chunk, start)))),
+        ),
+    )
 
 
 def find(text: Column, pattern: str, possible: Column | None = None, context: int = 0) -> Column:
@@ -14,18 +43,21 @@ def find(text: Column, pattern: str, possible: Column | None = None, context: in
     ``possible`` is a cheap condition that every text with a match meets.
     """
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
+    pairs = F.filter(F.arrays_zip(matches.alias("match"), gaps.alias("gap")), lambda p: p.match.isNotNull())
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done.at + F.length(pair.gap)
-        end = start + F.length(pair.match)
-        span = F.struct(start.alias("start"), end.alias("end"), pair.match.alias("text"), F.right(pair.gap, F.lit(context)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
+    def placed(pairs: Column, before: Column) -> Column:
+        def span(pair: Column, k: Column) -> Column:
+            start = F.get(before, k) + F.length(pair.gap)
+            return F.struct(
+                start.alias("start"), (start + F.length(pair.match)).alias("end"), pair.match.alias("text"), F.right(pair.gap, F.lit(context)).alias("before")
+            )
 
-    pairs = F.filter(F.arrays_zip(matches.alias("match"), gaps.alias("gap")), lambda p: p.match.isNotNull())
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    found = F.aggregate(pairs, first, step, lambda done: done.spans)
+        return F.transform(pairs, span)
+
+    sizes = lambda pairs: F.transform(pairs, lambda p: F.length(p.gap) + F.length(p.match))
+    found = bind(pairs, lambda pairs: bind(sizes(pairs), lambda sizes: bind(sums_before(sizes), lambda before: placed(pairs, before))))
     some = text.rlike(pattern) if possible is None else possible & text.rlike(pattern)
-    return F.when(some, found).otherwise(F.array().cast(SPAN))
+    return F.when(some, found.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def joined(spans: dict[str, Column]) -> Column:
