@@ -102,6 +102,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "factorization_gain": factors.factorization_gain,
     "recommend_movies": factors.recommend_movies,
     "refresh_bias_model": models.refresh_bias_model,
+    "yearly_backtest": models.yearly_backtest,
+    "similar_movies": clustering.similar_movies,
 }
 
 

@@ -35,19 +35,31 @@ def merge_rating_drop(log_rows: DataFrame, drop_rows: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_updates(movies: DataFrame, merged: DataFrame) -> DataFrame:
+    """The delivered catalog with the entries that an earlier merge took from updates."""
+    columns = ["movie_id", "title", "genres", "source"]
+    updates = merged.where("source = 'update'").select(columns)
+    delivered = movies.withColumn("source", F.lit("catalog")).select(columns)
+    return delivered.join(updates.select("movie_id"), "movie_id", "left_anti").unionByName(updates)
+
+
 def upsert_movie_catalog(movies: DataFrame, update: DataFrame) -> DataFrame:
-    """Replace corrected entries and add new movies; the update line with the largest line_no wins."""
+    """Replace corrected entries and add new movies; the update line with the largest line_no wins.
+
+    ``movies`` may say in ``source`` which entries came from earlier updates.
+    """
+    source = F.col("source") if "source" in movies.columns else F.lit("catalog")
     latest = (
         update.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(F.max_by(F.struct("title", "genres"), "line_no").alias("u"))
     )
-    base = movies.select("movie_id", F.col("title").alias("_t"), F.col("genres").alias("_g"))
+    base = movies.select("movie_id", F.col("title").alias("_t"), F.col("genres").alias("_g"), source.alias("_s"))
     joined = base.join(latest, "movie_id", "full")
     from_update = F.col("u").isNotNull()
     return joined.select(
         "movie_id",
         F.when(from_update, F.col("u.title")).otherwise(F.col("_t")).alias("title"),
         F.when(from_update, F.col("u.genres")).otherwise(F.col("_g")).alias("genres"),
-        F.when(from_update, "update").otherwise("catalog").alias("source"),
+        F.when(from_update, "update").otherwise(F.col("_s")).alias("source"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import clustering, genres
+from ratingkit.operators import clustering, genres, similarity
 from ratingkit.plans import data
 from ratingkit.sources import tables
 
@@ -24,6 +24,8 @@ KMEANS_K = 5
 KMEANS_SEED = 10
 KMEANS_MAX_ITER = 10
 HEATMAP_USERS = 25
+SIMILAR_MOVIES = 10
+LEAST_COMMON_USERS = 25
 
 
 def popular_core(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,3 +155,20 @@ def item_clustering_report(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Genre make-up of each tree cluster: whether the movies grouped by ratings also share genres."""
     return genres.cluster_genres(cut_tree(spark, folder), tables.movies(spark, folder))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies most similar to each movie, by the current ratings of users who rated both."""
+
+    def build() -> DataFrame:
+        ratings = data.current_ratings(spark, folder).where("rating between 0.5 and 5")
+        cells = workspace.store(similarity.deviations(ratings), "rating_deviations")
+        return similarity.movie_pairs(cells, LEAST_COMMON_USERS)
+
+    pairs = workspace.materialize(spark, "movie_similarity", {"folder": folder, "common": LEAST_COMMON_USERS}, build)
+    titles = tables.movies(spark, folder).select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return (
+        similarity.most_similar(pairs, SIMILAR_MOVIES)
+        .join(titles, "similar_id", "left")
+        .select("movie_id", "position", "similar_id", "similar_title", "n_common", "similarity")
+    )

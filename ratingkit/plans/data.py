@@ -30,14 +30,12 @@ def parsed_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed ratings of the valid lines; the quarantine and per-file counts are written beside them."""
     parsed = parsed_rating_lines(spark, folder)
-    root = workspace.scratch_path(spark, "rating_line_ingest", {"folder": folder})
     workspace.materialize(spark, "rating_line_quarantine", {"folder": folder}, lambda: ingest.quarantine(parsed))
     counts = workspace.materialize(
         spark, "rating_line_file_counts", {"folder": folder}, lambda: ingest.file_counts(parsed)
     )
     total = counts.agg(F.count("*").alias("files"), F.sum("n_valid").alias("valid"), F.sum("n_quarantined").alias("bad")).first()
     log.warning("%d files: %s valid lines, %s quarantined", total["files"], total["valid"], total["bad"])
-    log.debug("rating line ingest under %s", root)
     return workspace.materialize(spark, "rating_line_valid", {"folder": folder}, lambda: ingest.valid_ratings(parsed))
 
 
@@ -51,13 +49,15 @@ def ingest_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_movie_catalog(spark: SparkSession, folder: str, catalog_path: str | None = None) -> DataFrame:
     """Merge the catalog update into the catalog and write it as the catalog's next version.
 
-    The merge starts from the current version at ``catalog_path`` when one
-    exists, else from the delivered catalog; running it again adds a version
-    with the same rows.
+    The merge starts from the delivered catalog as it is now, with the updates
+    that earlier runs took in (kept in the versions at ``catalog_path``); running
+    it again adds a version with the same rows.
     """
-    path = catalog_path or workspace.scratch_path(spark, "movie_catalog", {"folder": folder})
+    path = catalog_path or workspace.state_path(spark, "movie_catalog", {"folder": folder})
     current = versioned.read_current(spark, path)
-    base = tables.movies(spark, folder) if current is None else current.select("movie_id", "title", "genres")
+    base = tables.movies(spark, folder)
+    if current is not None:
+        base = catalog.with_earlier_updates(base, current)
     merged = catalog.upsert_movie_catalog(base, ingest_movie_lines(spark, folder))
     version = versioned.write_version(merged, path)
     return spark.read.parquet(f"{path}/v={version:08d}")
@@ -71,7 +71,7 @@ def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def merge_rating_drop(spark: SparkSession, folder: str, target_path: str | None = None) -> DataFrame:
     """Upsert the valid delivered lines into the log's ratings and write the result as a new version."""
     merged = catalog.merge_rating_drop(tables.usable_ratings(spark, folder), ingest_rating_lines(spark, folder))
-    path = target_path or workspace.scratch_path(spark, "merged_ratings", {"folder": folder})
+    path = target_path or workspace.state_path(spark, "merged_ratings", {"folder": folder})
     version = versioned.write_version(merged, path)
     return spark.read.parquet(f"{path}/v={version:08d}")
 

@@ -50,15 +50,12 @@ def residual_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def residual_triples_path(spark: SparkSession, folder: str) -> str:
-    """The folder of residual text triples, written once per application."""
-    rows = residual_rows(spark, folder)
-    path = workspace.scratch_path(spark, "residual_triples", {"folder": folder, "lam": models.LAM})
+    """The folder of residual text triples."""
 
-    def write() -> str:
-        triples.write_triples(rows, path, "user_id", "movie_id", "residual")
-        return path
+    def write(path: str) -> None:
+        triples.write_triples(residual_rows(spark, folder), path, "user_id", "movie_id", "residual")
 
-    return workspace.memo(spark, "residual_triples", {"folder": folder}, write)
+    return workspace.written(spark, "residual_triples", {"folder": folder, "lam": models.LAM}, write)
 
 
 def residual_triples(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +70,9 @@ def read_triples(spark: SparkSession, folder: str) -> DataFrame:
     rejected = parsed.where(~F.col("ok"))
     n_rejected = rejected.count()
     if n_rejected:
-        quarantine = f"{path}_rejected"
-        if not workspace.path_exists(spark, quarantine):
-            rejected.select(F.col("line").alias("value")).write.text(quarantine)
+        quarantine = workspace.written(
+            spark, "rejected_triples", {"folder": folder, "file": path}, rejected.select(F.col("line").alias("value")).write.text
+        )
         log.warning("%d triple lines rejected; kept under %s", n_rejected, quarantine)
     return parsed.where("ok").select("user_id", "movie_id", "value")
 
@@ -86,13 +83,11 @@ def export_holdout_triples(spark: SparkSession, folder: str) -> DataFrame:
         splits.validation(spark, folder).select(F.lit("validation").alias("split"), "user_id", "movie_id", "rating")
     )
     stored = workspace.materialize(spark, "holdout_rows", {"folder": folder}, lambda: rows)
-    path = workspace.scratch_path(spark, "holdout_triples", {"folder": folder})
-    workspace.memo(
-        spark,
-        "holdout_triples",
-        {"folder": folder},
-        lambda: triples.write_triples(stored, path, "user_id", "movie_id", "rating", partition_by=["split"]) or path,
-    )
+
+    def write(path: str) -> None:
+        triples.write_triples(stored, path, "user_id", "movie_id", "rating", partition_by=["split"])
+
+    log.info("holdout triples under %s", workspace.written(spark, "holdout_triples", {"folder": folder}, write))
     return stored
 
 
@@ -278,8 +273,7 @@ def fit_factors_raw(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the hybrid predictions with their row identity as Parquet and read them back."""
     rows = factors.number_repeats(hybrid_rows(spark, folder), IDENTITY, "prediction")
-    path = workspace.scratch_path(spark, "prediction_files", {"folder": folder})
-    workspace.memo(spark, "prediction_files", {"folder": folder}, lambda: rows.write.parquet(path) or path)
+    path = workspace.written(spark, "prediction_files", {"folder": folder}, rows.write.parquet)
     return spark.read.parquet(path).select(*IDENTITY, F.col("occurrence").cast("int"), "prediction")
 
 

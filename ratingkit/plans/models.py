@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import biases, crossval
+from ratingkit.operators import backtest, biases, crossval
 from ratingkit.operators.biases import BiasModel
 from ratingkit.plans import data, splits
 from ratingkit.sources import tables
@@ -290,3 +290,11 @@ def refresh_bias_model(spark: SparkSession, folder: str) -> DataFrame:
     old = old.select(F.col("effect").alias("old_effect"), F.col("key").alias("old_key"), F.col("bias").alias("previous_bias"))
     same = (F.col("effect") == F.col("old_effect")) & F.col("key").eqNullSafe(F.col("old_key"))
     return new.join(old, same, "left").select("effect", "key", "bias", "n", "previous_bias")
+
+
+def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the regularized model of all earlier ratings predicts each year's, and how much of it is new."""
+    rows = biases.with_model_keys(tables.usable_ratings(spark, folder), tables.movies(spark, folder))
+    return workspace.materialize(
+        spark, "yearly_backtest", {"folder": folder, "lam": LAM}, lambda: backtest.yearly_backtest(rows, LAM, workspace.store)
+    )

@@ -25,7 +25,7 @@ log = logging.getLogger("ratingkit.streaming")
 
 
 def _paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    base = workspace.scratch_path(spark, f"stream_{name}", {"source": source})
+    base = workspace.state_path(spark, f"stream_{name}", {"source": source})
     return f"{base}/sink", f"{base}/checkpoint"
 
 

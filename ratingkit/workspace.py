@@ -10,7 +10,8 @@ A table built by the same code from the same input files and parameters is
 written once and then read back, in later applications too, so a stopped job
 goes on where it was.  New, changed or removed input files lead to new tables.
 Every write has a folder of its own, which counts once its ``_SUCCESS`` marker
-is there: half-finished ones are left alone and never read.
+is there: half-finished ones are left alone and never read.  Tables that are kept
+up to date from run to run, and streams, have folders that new code finds again.
 """
 
 from __future__ import annotations
@@ -49,8 +50,11 @@ def app_folder(spark: SparkSession) -> str:
 
 
 def table_path(spark: SparkSession, name: str, params: dict) -> str:
-    digest = hashlib.sha1(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/ratingkit/{code_version()}/{name}/{digest}"
+    return f"{checkpoint_root(spark)}/ratingkit/{code_version()}/{name}/{digest(params)}"
+
+
+def digest(params: dict) -> str:
+    return hashlib.sha1(json.dumps(params, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
 @cache
@@ -96,28 +100,26 @@ def materialize(
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Write ``build()`` once and return the table read back."""
+
+    def write(path: str) -> None:
+        build().write.partitionBy(*(partition_by or [])).parquet(path)
+
+    return spark.read.parquet(written(spark, name, params, write))
+
+
+def written(spark: SparkSession, name: str, params: dict, write: Callable[[str], None]) -> str:
+    """A finished folder of files of any format; ``write`` makes it, in a folder of its own, if there is none yet."""
     path = table_path(spark, name, params | {"input files": input_version(spark, params)})
     done = committed(spark, path)
     if done is None:
         done = f"{path}/{uuid.uuid4().hex}"
-        writer = build().write
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(done)
-    return spark.read.parquet(done)
-
+        write(done)
+    return done
 
-def scratch_path(spark: SparkSession, name: str, params: dict) -> str:
-    """A lasting folder for a job's own output files, unique to the parameters."""
-    return table_path(spark, name, params)
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's file system client."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def state_path(spark: SparkSession, name: str, params: dict) -> str:
+    """A folder for what must outlast changes of the code: versions of a table, or a stream's sink and checkpoint."""
+    return f"{checkpoint_root(spark)}/ratingkit/state/{name}/{digest(params)}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
