@@ -9,11 +9,6 @@ The fitter carries several penalties at once: every effect table holds one
 array ``b`` with a bias per penalty.  Sums per penalty are ordinary aggregate
 columns, so a whole grid of penalties costs one aggregation per effect, and an
 array column keeps the row narrow for whole-stage code generation.
-
-With ``fold_col`` the same code fits one model per cross-validation fold.  The
-first effect explodes each row to the folds it trains in; later effects get
-the fold from the first fold-keyed table they join (the user table first, so
-the shuffle moves the rows once, not once per fold).
 """
 
 from __future__ import annotations
@@ -25,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.functions import utc_hour, utc_week_of_year, utc_year
-from ratingkit.operators.splits import role_in
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -38,7 +32,7 @@ EFFECT_KEYS = {
     "year": "year",
 }
 NULLABLE_KEYS = {"genres"}
-# Larger tables are joined first when the join also brings the fold column.
+# The user table is the largest; rows are shuffled for it while they are narrow.
 JOIN_ORDER = ("user", "movie", "genres", "hour", "week", "year")
 
 
@@ -58,47 +52,20 @@ def with_model_keys(rows: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def _attach(df: DataFrame, table: DataFrame, effect: str, fold_col: str | None, how: str) -> DataFrame:
+def _attach(df: DataFrame, table: DataFrame, effect: str) -> DataFrame:
     """Join one effect table, adding column ``_b_<effect>`` (the bias array)."""
     key = EFFECT_KEYS[effect]
-    bcol = f"_b_{effect}"
-    has_fold = fold_col is not None and fold_col in df.columns
-    right_cols = [F.col(key).alias("_rk"), F.col("b").alias(bcol)]
-    if fold_col is not None:
-        right_cols.append(F.col(fold_col).alias("_rf"))
-    left = df.alias("l")
-    right = table.select(*right_cols).alias("r")
-    cond = (
-        F.col(f"l.{key}").eqNullSafe(F.col("r._rk"))
-        if key in NULLABLE_KEYS
-        else F.col(f"l.{key}") == F.col("r._rk")
-    )
-    if has_fold:
-        cond = cond & (F.col(f"l.{fold_col}") == F.col("r._rf"))
-    out = [F.col("l." + c) for c in df.columns] + [F.col("r." + bcol)]
-    if fold_col is not None and not has_fold:
-        out.append(F.col("r._rf").alias(fold_col))
-    return left.join(right, cond, how).select(*out)
-
-
-def _ordered(effects: Sequence[str]) -> list[str]:
-    return sorted(effects, key=JOIN_ORDER.index)
+    left, right = df.alias("l"), table.select(F.col(key).alias("_rk"), F.col("b").alias(f"_b_{effect}"))
+    same = F.col(f"l.{key}").eqNullSafe(F.col("_rk")) if key in NULLABLE_KEYS else F.col(f"l.{key}") == F.col("_rk")
+    return left.join(right, same, "left").select("l.*", f"_b_{effect}")
 
 
-def attach_effects(
-    df: DataFrame, tables: dict[str, DataFrame], fold_col: str | None = None, how: str = "left"
-) -> DataFrame:
-    for effect in _ordered(list(tables)):
-        df = _attach(df, tables[effect], effect, fold_col, how)
+def attach_effects(df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    for effect in sorted(tables, key=JOIN_ORDER.index):
+        df = _attach(df, tables[effect], effect)
     return df
 
 
-def _attach_mu(df: DataFrame, mu: float | DataFrame, fold_col: str | None) -> DataFrame:
-    if isinstance(mu, DataFrame):
-        return df.join(F.broadcast(mu.select(fold_col, F.col("mu").alias("_mu"))), fold_col)
-    return df.withColumn("_mu", F.lit(float(mu)))
-
-
 def _residual(j: int, effects: Sequence[str]) -> Column:
     e = F.col("rating") - F.col("_mu")
     for eff in effects:
@@ -106,39 +73,17 @@ def _residual(j: int, effects: Sequence[str]) -> Column:
     return e
 
 
-def fit_chain(
-    rows: DataFrame,
-    effects: Sequence[str],
-    lams: Sequence[float],
-    mu: float | DataFrame,
-    fold_col: str | None = None,
-    folds: Sequence[int] | None = None,
-    store: Store = _keep,
-    prior: dict[str, DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """Fit ``effects`` in order; returns effect -> table ``(fold?, key, n, b)``.
-
-    Without ``fold_col``, ``rows`` are training rows and ``mu`` a float.  With
-    it, ``rows`` are fold-labelled rows (``fold``, ``cold``), ``mu`` is a table
-    ``(fold_col, mu)``, and each fold in ``folds`` trains on its 'train' role.
-    ``prior`` holds effects already fitted that the residual starts from.
-    """
-    tables: dict[str, DataFrame] = dict(prior or {})
-    lam_list = [float(x) for x in lams]
+def fit_chain(rows: DataFrame, effects: Sequence[str], lams: Sequence[float], mu: float, store: Store = _keep) -> dict[str, DataFrame]:
+    """Fit ``effects`` in order on training rows; returns effect -> table ``(key, n, b)``."""
+    tables: dict[str, DataFrame] = {}
     for effect in effects:
         key = EFFECT_KEYS[effect]
-        df = attach_effects(rows, tables, fold_col, how="inner" if fold_col else "left")
-        if fold_col is not None and fold_col not in df.columns:
-            df = df.withColumn(fold_col, F.explode(F.array(*[F.lit(int(f)) for f in folds])))
-        if fold_col is not None:
-            df = df.where(role_in(F.col(fold_col)) == "train")
-        df = _attach_mu(df, mu, fold_col)
-        group = ([fold_col] if fold_col else []) + [key]
-        sums = [F.sum(_residual(j, list(tables))).alias(f"_s{j}") for j in range(len(lam_list))]
-        agg = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *sums)
-        biases = F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(lam)) for j, lam in enumerate(lam_list)])
-        tables[effect] = store(agg.select(*group, "n", biases.alias("b")), f"effect_{effect}")
-    return {e: tables[e] for e in tables if prior is None or e not in prior}
+        df = attach_effects(rows, tables).withColumn("_mu", F.lit(float(mu)))
+        sums = [F.sum(_residual(j, list(tables))).alias(f"_s{j}") for j in range(len(lams))]
+        agg = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
+        biases = F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(float(lam))) for j, lam in enumerate(lams)])
+        tables[effect] = store(agg.select(key, "n", biases.alias("b")), f"effect_{effect}")
+    return tables
 
 
 def fit_time_effects(

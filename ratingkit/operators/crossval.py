@@ -1,23 +1,22 @@
 """Cross-validation of the regularized bias model over a grid of penalties.
 
-All penalties and all folds of a pass share one plan: movie sums, user sums,
-genre sums and the scores are one aggregation each, with one sum column per
-penalty, so the number of shuffles does not grow with the grid.  Test rows
-belong to exactly one fold (their own), so scoring needs no explode at all.
+What a movie's effect needs is its number of ratings and their sum, for every
+penalty alike.  One pass adds these up for all folds: a fold trains on all rows
+but its own, so its totals are differences.  Each row then carries two numbers per
+movie instead of one effect per penalty, and every fold only fits the users' and
+genres' effects before it is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.operators.biases import Store, _keep, attach_effects, fit_chain
+from ratingkit.operators.biases import Store, _keep
 from ratingkit.operators.splits import role_in
 
-EFFECTS = ("movie", "user", "genres")
-
 
 def penalty_grid(start: float = 2.0, stop: float = 14.0, step: float = 0.25) -> list[float]:
     """Inclusive grid ``start, start + step, ..., stop``."""
@@ -25,47 +24,42 @@ def penalty_grid(start: float = 2.0, stop: float = 14.0, step: float = 0.25) ->
     return [start + i * step for i in range(n)]
 
 
-def fold_means(base: DataFrame, folds: Sequence[int]) -> DataFrame:
-    """Mean training rating of each fold."""
-    exploded = base.withColumn("cv_fold", F.explode(F.array(*[F.lit(int(f)) for f in folds])))
-    return (
-        exploded.where(role_in(F.col("cv_fold")) == "train")
-        .groupBy("cv_fold")
-        .agg(F.avg("rating").alias("mu"))
+def movie_totals(base: DataFrame, k: int) -> DataFrame:
+    """Per movie, the number and the sum of the ratings that each of ``k`` folds trains on, as arrays."""
+    trains = [role_in(F.lit(fold)) == "train" for fold in range(k)]
+    return base.groupBy("movie_id").agg(
+        F.array(*(F.count_if(own) for own in trains)).alias("counts"), F.array(*(F.sum(F.when(own, F.col("rating")).otherwise(0.0)) for own in trains)).alias("sums")
     )
 
 
-def cross_validate(
-    base: DataFrame, lams: Sequence[float], folds: Sequence[int] = (0, 1, 2, 3, 4), store: Store = _keep
-) -> DataFrame:
-    """RMSE of each (fold, penalty) on the fold's test rows; a genres group unseen in training counts 0.
+def cross_validate(base: DataFrame, totals: DataFrame, lams: Sequence[float], fold: int, store: Store = _keep) -> DataFrame:
+    """RMSE of each penalty on the fold's test rows; a genres group unseen in training counts 0.
 
-    ``base`` holds the training rows with ``fold``, ``cold`` and the effect keys.
+    ``base`` holds the training rows with ``fold``, ``cold`` and the effect keys,
+    ``totals`` is the stored result of ``movie_totals``.
     """
-    lam_list = [float(x) for x in lams]
-    mu = store(fold_means(base, folds), "cv_means")
-    tables = fit_chain(base, EFFECTS, lam_list, mu, fold_col="cv_fold", folds=folds, store=store)
-    test = base.where(~F.col("cold") & F.col("fold").isin(*[int(f) for f in folds])).withColumn(
-        "cv_fold", F.col("fold")
-    )
-    scored = attach_effects(test, tables, "cv_fold", how="left").join(
-        F.broadcast(mu.select("cv_fold", F.col("mu").alias("_mu"))), "cv_fold"
-    )
-    errors = []
-    for j in range(len(lam_list)):
-        pred = F.col("_mu") + F.col("_b_movie")[j] + F.col("_b_user")[j] + F.coalesce(F.col("_b_genres")[j], F.lit(0.0))
-        errors.append(F.sum(F.pow(F.col("rating") - pred, 2)).alias(f"_e{j}"))
-    agg = scored.groupBy("cv_fold").agg(F.count(F.lit(1)).alias("n"), *errors)
-    per_lam = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(lam).alias("lam"), F.sqrt(F.col(f"_e{j}") / F.col("n")).alias("rmse"))
-                for j, lam in enumerate(lam_list)
-            ]
-        )
-    ).alias("s")
-    return agg.select(F.col("cv_fold").cast("int").alias("cv_fold"), per_lam, "n").select(
-        "cv_fold", "s.lam", "s.rmse", "n"
+    whole = totals.agg(F.sum(F.col("sums")[fold]).alias("total"), F.sum(F.col("counts")[fold]).alias("n")).first()
+    mu = whole["total"] / whole["n"] if whole["n"] else 0.0
+    # What differs between folds comes from this table, so Spark generates and compiles the code for all penalties only once.
+    m = F.col("counts")[fold]
+    movies = totals.select("movie_id", F.lit(fold).alias("held"), F.lit(mu).alias("mu"), m.alias("m"), (F.col("sums")[fold] - mu * m).alias("s"))
+    rows = base.join(store(movies, "cv_movies"), "movie_id").withColumn("role", role_in(F.col("held")))
+    train, test = rows.where("role = 'train'"), rows.where("role = 'test'")
+    every = lambda term: F.expr(f"array({', '.join(term(j, float(lam)) for j, lam in enumerate(lams))})")  # one SQL text: quick to build
+    left = lambda lam: f"rating - mu - s / (m + {lam}D)"
+
+    def effects(rows: DataFrame, key: str, rest: Callable[[int, float], str]) -> DataFrame:
+        """The key's effect for every penalty."""
+        shrunk = every(lambda j, lam: f"sum({rest(j, lam)}) / (count(*) + {lam}D)")
+        return store(rows.groupBy(key).agg(shrunk.alias(f"of_{key}")), f"cv_{key}")
+
+    users = effects(train, "user_id", lambda j, lam: left(lam))
+    genres = effects(train.join(users, "user_id"), "genres", lambda j, lam: f"{left(lam)} - of_user_id[{j}]").withColumnRenamed("genres", "named")
+    scored = test.join(users, "user_id").join(genres, F.col("genres").eqNullSafe(F.col("named")), "left")
+    squares = every(lambda j, lam: f"avg(power({left(lam)} - of_user_id[{j}] - coalesce(of_genres[{j}], 0D), 2))")
+    found = scored.agg(F.count("*").alias("n"), squares.alias("squares")).where("n > 0")
+    return found.select(F.lit(fold).alias("cv_fold"), F.posexplode("squares").alias("j", "square"), "n").select(
+        "cv_fold", F.get(F.lit(list(lams)), F.col("j")).alias("lam"), F.sqrt("square").alias("rmse"), "n"
     )
 
 

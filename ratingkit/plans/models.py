@@ -214,10 +214,11 @@ def cross_validate_penalty(
     """
     lams = CV_LAMS if lams is None else lams
     base = cv_base(spark, folder)
+    totals = workspace.materialize(spark, "cv_movies", {"folder": folder}, lambda: crossval.movie_totals(base, splits.FOLDS["k"]))
 
     def fold(k: int) -> DataFrame:
         return workspace.materialize(
-            spark, "cv_fold", {"folder": folder, "lams": lams, "fold": k}, lambda: crossval.cross_validate(base, lams, [k], store=workspace.store)
+            spark, "cv_fold", {"folder": folder, "lams": lams, "fold": k}, lambda: crossval.cross_validate(base, totals, lams, k, store=workspace.store)
         )
 
     with ThreadPoolExecutor() as pool:  # each fold alone leaves most of a cluster idle
