@@ -19,13 +19,13 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingkit.llm.tables import broadcast_if_small, slices
@@ -161,19 +161,24 @@ def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary, end_id: int) -
             written += int(bounds[-1])
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, order: Sequence[Column] = ()) -> None:
     """Encode every text and write its ids, with ``end_id`` after each document, in ascending ``doc_id`` order.
 
     ``path`` must not exist.  A null text is empty and gives the end id alone;
     null ids come first, rows that repeat a ``doc_id`` stand side by side, and
     other columns are ignored.  File ``part`` N holds the N-th range of ids.
+    With ``order``, documents are written by these columns instead.
     """
+    keys = {f"order_{k}": column for k, column in enumerate(order)} or {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
     (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        documents.select(
+            F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *(c.alias(name) for name, c in keys.items() if order)
+        )
+        .repartitionByRange(*(name for name in keys if name != "text"))
+        .sortWithinPartitions(*keys)
+        .select("doc_id", "text")
         .mapInArrow(lambda batches: encode_batches(batches, vocabulary, end_id), SCHEMA)
         .write.option("compression", "zstd")
         .option("orc.stripe.size", 32 << 20)
