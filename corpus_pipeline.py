@@ -8,6 +8,7 @@ stage's input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingkit.llm.decontaminate import without_leaks
 from ratingkit.llm.jobs import table, tokenizer_file
@@ -39,9 +40,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return their index."""
+    """Write token files in training order and return their index.
+
+    The mix is stored in this order, which its files' names and rows still tell.
+    """
     path = fresh_path(spark, "token_files")
-    write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"))
+    stored_order = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), order=stored_order)
     return token_index(spark, path)
 
 
