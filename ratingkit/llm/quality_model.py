@@ -34,7 +34,8 @@ PART_BYTES = 1 << 24
 PARTS = 256  # of the documents that ask one task for bits
 RANGES = 50_000  # of ids; more parts than these share a range by hash
 SHARDS = (64, 4096)  # of each model, by the size of the corpus
-SLICE = 1 << 22
+SLICE = 1 << 26
+WAITING = 1 << 19  # n-grams that may wait before they are added up
 PRIOR_BYTES = 120
 QUANTILE = 0.999
 
@@ -69,13 +70,25 @@ def add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def gather(pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up many tables of keys and numbers, holding little more than the different keys."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    known = 0
+    for piece in pieces:
+        held.append(piece)
+        if sum(len(keys) for keys, _ in held) > 2 * known + WAITING:
+            held = [add_up(*(np.concatenate(x) for x in zip(*held)))]
+            known = len(held[0][0])
+    return add_up(*(np.concatenate(x) for x in zip(*held)))
+
+
 def packed(values: np.ndarray) -> bytes:
     """Differences of 64-bit values, which are small for sorted keys, compressed."""
     return zlib.compress(np.diff(values.view(np.uint64), prepend=np.uint64(0)).tobytes(), 1)
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.cumsum(np.frombuffer(zlib.decompress(x), np.uint64), dtype=np.uint64) for x in column.to_pylist()]
+def unpacked(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (np.cumsum(np.frombuffer(zlib.decompress(x.as_py()), np.uint64), dtype=np.uint64) for x in column)
 
 
 def numbered(batches: Iterator[pa.RecordBatch], bounds: np.ndarray, shares: int) -> Iterator[pa.RecordBatch]:
@@ -98,13 +111,9 @@ def count_ngrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.
         models = batch.column("model").dictionary_encode()
         names, parts = models.dictionary.to_pylist(), batch.column("part").to_numpy()
         pairs, group = np.unique(np.column_stack((parts, models.indices.to_numpy())), axis=0, return_inverse=True)
-        group, found = group.ravel().astype(np.uint64) << KEY_BITS, []
-        for block in blocks(batch.column("text")):
-            keys, row = ngrams(block)
-            found.append(np.unique(keys | group[block.first_row + row], return_counts=True))
-        if not found:
-            continue
-        keys, n = add_up(*(np.concatenate(x) for x in zip(*found)))
+        group = group.ravel().astype(np.uint64) << KEY_BITS
+        found = ((ngrams(block), block.first_row) for block in blocks(batch.column("text")))
+        keys, n = gather(np.unique(keys | group[first + row], return_counts=True) for (keys, row), first in found)
         shard = mix(keys >> np.uint64(24) & np.uint64(0xFFFF)) % np.uint64(shards)
         label = (keys >> KEY_BITS) * np.uint64(shards) + shard
         order = np.argsort(label, kind="stable")
@@ -123,15 +132,14 @@ def count_ngrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.
 
 def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for all rows of a shard, which are added up as they come."""
-    keys = n = waiting_keys = waiting_n = np.zeros(0, np.uint64)
-    for batch in batches:
-        for own_keys, own_n in zip(unpacked(batch["keys"]), unpacked(batch["n"])):
-            waiting_keys, waiting_n = np.concatenate((waiting_keys, own_keys)), np.concatenate((waiting_n, own_n))
-            if len(waiting_keys) > max(len(keys), SLICE // 8):
-                keys, n = add_up(np.concatenate((keys, waiting_keys)), np.concatenate((n, waiting_n)))
-                waiting_keys = waiting_n = keys[:0]
-        names = [batch[c][:1] for c in ("part", "model", "shard")]
-    keys, n = add_up(np.concatenate((keys, waiting_keys)), np.concatenate((n, waiting_n)))
+    names = []
+
+    def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            names[:] = [batch[c][:1] for c in ("part", "model", "shard")]
+            yield from zip(unpacked(batch["keys"]), unpacked(batch["n"]))
+
+    keys, n = gather(pieces())
     yield pa.RecordBatch.from_arrays([*names, *(pa.array([packed(x)], pa.binary()) for x in (keys, n))], ["part", "model", "shard", "keys", "n"])
 
 
@@ -171,7 +179,7 @@ def look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
     """The bits of each row's n-grams, all of one shard of one model."""
     none = np.zeros(0, np.uint64)
     seen, n = (np.concatenate([none, *unpacked(counts[c])]) for c in ("keys", "n"))
-    keys = unpacked(asked["keys"])
+    keys = list(unpacked(asked["keys"]))
     bits = bits_of(np.concatenate([none, *keys]), *add_up(seen, n.view(np.int64)))
     ends = np.cumsum([0, *map(len, keys)])
     values = pa.array([bits[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
