@@ -104,6 +104,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "refresh_bias_model": models.refresh_bias_model,
     "yearly_backtest": models.yearly_backtest,
     "similar_movies": clustering.similar_movies,
+    "prior_rating_features": data.prior_rating_features,
+    "gain_significance": models.gain_significance,
+    "neighbour_predictions": factors.neighbour_predictions,
+    "evaluate_recommendations": factors.evaluate_recommendations,
+    "stream_score_ratings": streams.stream_score_ratings,
 }
 
 

@@ -152,6 +152,17 @@ class BiasModel:
         return out
 
 
+def from_effect_rows(rows: DataFrame) -> BiasModel:
+    """The model of movie, user and genres effects that ``effect_rows`` turned into ``rows``."""
+    mean = rows.where("effect = 'mean'").first()
+    types = {"movie": "long", "user": "long", "genres": "string"}
+    tables = {
+        effect: rows.where(F.col("effect") == effect).select(F.col("key").cast(kind).alias(EFFECT_KEYS[effect]), "n", F.array("bias").alias("b"))
+        for effect, kind in types.items()
+    }
+    return BiasModel(mean.bias, mean.n, tables)
+
+
 def mean_and_count(train: DataFrame) -> tuple[float, int]:
     r = train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
     return float(r["mu"]), int(r["n"])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import catalog, ingest, quality
+from ratingkit.operators import catalog, history, ingest, quality
 from ratingkit.sources import tables, versioned
 
 log = logging.getLogger("ratingkit.data")
@@ -99,3 +99,19 @@ def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_movie_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_activity_quantiles(tables.usable_ratings(spark, folder))
+
+
+def prior_rating_features(spark: SparkSession, folder: str) -> DataFrame:
+    """A training table without hindsight: each rating with what was known of its user, movie and genres before it.
+
+    A redelivered rating counts once; a re-rating is an event of its own.
+    """
+    columns = ["user_id", "movie_id", "rating", "rated_epoch"]
+
+    def build() -> DataFrame:
+        events = tables.usable_ratings(spark, folder).where("rating between 0.5 and 5").select(*columns).distinct()
+        events = events.join(tables.movies(spark, folder).select("movie_id", "genres"), "movie_id", "left").select(*columns, "genres")
+        keys = {"user": "user_id", "movie": "movie_id", "genres": "genres"}
+        return history.prior_features(workspace.store(events, "rating_events"), keys, workspace.store)
+
+    return workspace.materialize(spark, "prior_rating_features", {"folder": folder}, build)

@@ -3,7 +3,7 @@
 # One leading byte-order mark (U+FEFF) is dropped before trimming.
 _BOM = "﻿"
 
-_RATING_FIELDS = f"""rl_c AS (
+RATING_FIELDS = f"""rl_c AS (
   SELECT line_id, regexp_replace(regexp_replace(line, '^{_BOM}', ''), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g') AS s
   FROM rating_lines),
 rl_t AS (
@@ -22,7 +22,7 @@ drop_rows AS (
     AND TRY_CAST(r AS DOUBLE) IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
     AND regexp_full_match(e, '[0-9]+') AND TRY_CAST(e AS BIGINT) <= 4102444800)"""
 
-INGEST_RATING_LINES_SQL = f"WITH {_RATING_FIELDS} SELECT * FROM drop_rows"
+INGEST_RATING_LINES_SQL = f"WITH {RATING_FIELDS} SELECT * FROM drop_rows"
 
 _MOVIE_FIELDS = """ml_b AS (SELECT line_no, regexp_replace(line, '\\r$', '') AS b FROM movie_lines),
 ml_1 AS (SELECT line_no, b, strpos(b, '::') AS p1 FROM ml_b),
@@ -55,7 +55,7 @@ CURRENT_RATINGS_SQL = """SELECT user_id, movie_id, rating, rated_epoch, ingested
   WINDOW w AS (PARTITION BY user_id, movie_id ORDER BY rated_epoch DESC, ingested_at DESC, rating DESC))
 WHERE k = 1"""
 
-MERGE_RATING_DROP_SQL = f"""WITH {_RATING_FIELDS},
+MERGE_RATING_DROP_SQL = f"""WITH {RATING_FIELDS},
 cands AS (
   SELECT user_id, movie_id, rating, rated_epoch, 'log' AS origin, 0 AS o FROM rating_log
   WHERE rating IS NOT NULL AND rated_epoch IS NOT NULL
@@ -80,3 +80,17 @@ UNION ALL SELECT 'rerated', count(*) FROM rating_log JOIN rr USING (user_id, mov
   WHERE rating IS NOT NULL AND rated_epoch IS NOT NULL
 UNION ALL SELECT 'unknown_movie', count(*) FROM rating_log WHERE movie_id NOT IN (SELECT movie_id FROM movies)
 UNION ALL SELECT 'late', count(*) FROM rating_log WHERE epoch_us(ingested_at) - rated_epoch * 1000000 > 86400000000"""
+
+_PAST = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+PRIOR_RATING_FEATURES_SQL = f"""WITH events AS (
+  SELECT DISTINCT user_id, movie_id, rating, rated_epoch FROM rating_log
+  WHERE rating BETWEEN 0.5 AND 5 AND rated_epoch IS NOT NULL)
+SELECT e.user_id, e.movie_id, e.rating, e.rated_epoch, m.genres,
+       count(*) OVER u AS user_n, avg(e.rating) OVER u AS user_avg,
+       count(*) OVER i AS movie_n, avg(e.rating) OVER i AS movie_avg,
+       count(*) OVER g AS genres_n, avg(e.rating) OVER g AS genres_avg
+FROM events e LEFT JOIN movies m ON e.movie_id = m.movie_id
+WINDOW u AS (PARTITION BY e.user_id ORDER BY e.rated_epoch {_PAST}),
+       i AS (PARTITION BY e.movie_id ORDER BY e.rated_epoch {_PAST}),
+       g AS (PARTITION BY m.genres ORDER BY e.rated_epoch {_PAST})"""

@@ -11,12 +11,13 @@ test and validation rows as ``user movie rating`` text, one folder per split.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import biases, factors, recommend
+from ratingkit.operators import biases, factors, neighbours, recommend, similarity
 from ratingkit.plans import data, models, splits
 from ratingkit.sources import tables, triples
 
@@ -33,6 +34,7 @@ DEFAULT_REG = 0.1
 GAIN_REGS = (0.1, 0.2, 0.3, 0.4, 0.5)
 SCALE = (0.5, 5.0)
 RECOMMEND_REG = 0.2
+LEAST_COMMON_USERS = 25
 IDENTITY = ["split", "user_id", "movie_id", "rated_epoch", "ingested_at"]
 
 
@@ -233,6 +235,22 @@ def factorization_gain(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.materialize(spark, "factorization_gain", {"folder": folder}, build)
 
 
+def recommender(rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fit the bias model and factorization of ``rows``, which carry the effect keys.
+
+    Returns users (``user_id, bias, factors``) and the catalog's movies with
+    ratings (``movie_id, bias, factors``); the mean is part of the movies' bias.
+    """
+    bias = biases.fit_biases(rows, lam=models.LAM, store=workspace.store)
+    left = bias.predict(rows, cold="zero").withColumn("residual", F.col("rating") - F.col("prediction"))
+    vectors = workspace.store(fit_vectors(left, "residual", [factors.Shape(DEFAULT_RANK, RECOMMEND_REG)]), "recommend_factors")
+    side = lambda name: vectors.where(F.col("side") == name).select(F.col("id").alias(f"{name}_id"), "factors")
+    blank = catalog.select(F.lit(None).cast("long").alias("user_id"), "movie_id", F.lit(0).cast("long").alias("rated_epoch"))
+    movies = bias.predict(biases.with_model_keys(blank, catalog), cold="zero", prediction="bias").join(side("movie"), "movie_id")
+    users = side("user").join(bias.tables["user"].select("user_id", F.col("b")[0].alias("bias")), "user_id")
+    return users, movies
+
+
 def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Ten unseen movies for every user, by the bias model and factorization of all current ratings on the scale."""
     catalog = tables.movies(spark, folder)
@@ -242,21 +260,70 @@ def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
         rows = workspace.store(rows, "recommend_ratings")
         if rows.isEmpty():
             return spark.createDataFrame([], "user_id long, position int, movie_id long, title string, bias_prediction double, prediction double")
-        bias = biases.fit_biases(rows, lam=models.LAM, store=workspace.store)
-        left = bias.predict(rows, cold="zero").withColumn("residual", F.col("rating") - F.col("prediction"))
-        vectors = workspace.store(fit_vectors(left, "residual", [factors.Shape(DEFAULT_RANK, RECOMMEND_REG)]), "recommend_factors")
-        side = lambda name: vectors.where(F.col("side") == name).select(F.col("id").alias(f"{name}_id"), "factors")
-        blank = catalog.select(F.lit(None).cast("long").alias("user_id"), "movie_id", F.lit(0).cast("long").alias("rated_epoch"))
-        movies = bias.predict(biases.with_model_keys(blank, catalog), cold="zero", prediction="bias").join(side("movie"), "movie_id")
+        users, movies = recommender(rows, catalog)
         seen = tables.rating_log(spark, folder).groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-        users = side("user").join(bias.tables["user"].select("user_id", F.col("b")[0].alias("bias")), "user_id").join(seen, "user_id")
-        best = recommend.best_unseen(users, movies)
+        best = recommend.best_unseen(users.join(seen, "user_id"), movies)
         titled = best.join(catalog.select("movie_id", "title"), "movie_id")
         return titled.select("user_id", "position", "movie_id", "title", "bias_prediction", "prediction")
 
     return workspace.materialize(spark, "recommended_movies", {"folder": folder}, build)
 
 
+def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """How well ten unseen movies per user match what users liked in the test rows: popularity, bias model, and both models combined."""
+    catalog = tables.movies(spark, folder)
+
+    def build() -> DataFrame:
+        train = models.train_rows(spark, folder)
+        rows = workspace.store(train.where(F.col("rating").between(*SCALE)), "evaluation_ratings")
+        liked = models.test_rows(spark, folder).where("rating between 4 and 5").select("user_id", "movie_id").distinct()
+        if rows.isEmpty():
+            return recommend.list_quality(liked.limit(0).withColumns({"method": F.lit(""), "position": F.lit(1)}), liked.limit(0), 0)
+        users, movies = recommender(rows, catalog)
+        movies = workspace.store(movies.join(rows.groupBy("movie_id").agg(F.count("*").cast("double").alias("popularity")), "movie_id"), "known_movies")
+        liked = liked.join(movies, "movie_id", "left_semi").join(train, ["user_id", "movie_id"], "left_anti")
+        liked = workspace.store(liked, "liked_movies")
+        seen = train.join(liked, "user_id", "left_semi").groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+        no_vector = F.array_repeat(F.lit(0.0).cast("float"), DEFAULT_RANK)
+        users = seen.join(users, "user_id", "left").select("user_id", "seen", F.coalesce("bias", F.lit(0.0)).alias("bias"), F.coalesce("factors", no_vector).alias("factors"))
+        users = workspace.store(users, "evaluated_users")
+        blank = lambda side: side.withColumn("factors", F.array().cast("array<float>"))
+        by_count = movies.withColumn("bias", F.col("popularity"))
+        ways = {
+            "popular": (blank(users).withColumn("bias", F.lit(0.0)), blank(by_count)),
+            "bias": (blank(users), blank(movies)),
+            "combined": (users, movies),
+        }
+        lists = [recommend.best_unseen(*way, decimals=9).withColumn("method", F.lit(name)) for name, way in ways.items()]
+        return recommend.list_quality(workspace.store(reduce(DataFrame.unionByName, lists), "evaluated_lists"), liked, movies.count())
+
+    return workspace.materialize(spark, "recommendation_quality", {"folder": folder}, build)
+
+
+def neighbour_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Test ratings predicted by the bias model and corrected by the user's ratings of similar movies; reports both errors."""
+
+    def build() -> DataFrame:
+        on_scale = F.col("rating").between(*SCALE)
+        train, test = models.train_rows(spark, folder).where(on_scale), models.test_rows(spark, folder).where(on_scale)
+        if train.isEmpty():
+            return spark.createDataFrame([], "user_id long, movie_id long, rating double, rated_epoch long, n_neighbours long, bias_prediction double, prediction double")
+        bias = biases.fit_biases(train, lam=models.LAM, store=workspace.store)
+        cells = bias.predict(train, cold="zero").groupBy("user_id", "movie_id").agg(F.avg(F.col("rating") - F.col("prediction")).alias("value"))
+        cells = workspace.store(cells, "residual_cells")
+        cells = cells.join(cells.groupBy("user_id").agg(F.count("*").alias("rated")), "user_id")
+        pairs = workspace.store(similarity.movie_pairs(cells, LEAST_COMMON_USERS), "residual_similarity")
+        scored = bias.predict(test, cold="zero", prediction="bias_prediction")
+        found = neighbours.corrected(scored, neighbours.neighbour_sums(test, cells, pairs))
+        return found.select("user_id", "movie_id", "rating", "rated_epoch", "n_neighbours", "bias_prediction", "prediction")
+
+    found = workspace.materialize(spark, "neighbour_predictions", {"folder": folder}, build)
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("rating") - F.col(guess), 2)))
+    both = found.agg(error("bias_prediction").alias("bias"), error("prediction").alias("corrected")).first()
+    log.warning("test rmse: %s by the bias model, %s with similar movies", both.bias, both.corrected)
+    return found
+
+
 def fit_factors_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors fitted to the training ratings themselves, scored alone on the test rows it can predict."""
     train = splits.train(spark, folder)

@@ -10,16 +10,17 @@ once per application and shared by all jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import backtest, biases, crossval
+from ratingkit.operators import backtest, biases, crossval, significance
 from ratingkit.operators.biases import BiasModel
 from ratingkit.plans import data, splits
 from ratingkit.sources import tables
@@ -37,6 +38,8 @@ MODEL_NAMES = {
     6: "model 3 + year effect",
     7: "regularized movie + user + genres effects",
 }
+#: The model that each model builds on.
+PARENTS = {1: 0, 2: 1, 3: 2, 4: 3, 5: 3, 6: 3, 7: 3}
 
 
 def _keyed(spark: SparkSession, folder: str, side: str) -> DataFrame:
@@ -142,25 +145,21 @@ def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*tables.RATING_COLUMNS, "prediction")
 
 
+def predictions(mu: float, bias: Callable[[str, int], Column]) -> dict[int, Column]:
+    """Models 0-7 over rows with all effects attached; ``bias`` gives entry 0 (plain) or 1 (penalized) of an effect."""
+    chain = [F.lit(mu)]
+    for effect in ("movie", "user", "genres"):
+        chain.append(chain[-1] + bias(effect, 0))
+    timed = [chain[3] + bias(effect, 0) for effect in TIME_KEYS]
+    penalized = F.lit(mu) + bias("movie", 1) + bias("user", 1) + bias("genres", 1)
+    return dict(enumerate([*chain, *timed, penalized]))
+
+
 def score_bias_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test RMSE of models 0-7 in one pass over the test rows."""
     fit = fitted(spark, folder)
     rows = biases.attach_effects(test_rows(spark, folder), {**fit.chain, **fit.time})
-    mu = F.lit(fit.mu)
-    bm, bu, bg = (F.col(f"_b_{e}") for e in ("movie", "user", "genres"))
-    p1 = mu + bm[0]
-    p2 = p1 + bu[0]
-    p3 = p2 + bg[0]
-    preds = {
-        0: mu,
-        1: p1,
-        2: p2,
-        3: p3,
-        4: p3 + F.col("_b_hour")[0],
-        5: p3 + F.col("_b_week")[0],
-        6: p3 + F.col("_b_year")[0],
-        7: mu + bm[1] + bu[1] + bg[1],
-    }
+    preds = predictions(fit.mu, lambda effect, k: F.col(f"_b_{effect}")[k])
     aggs = [F.count(F.lit(1)).alias("n")]
     for m, p in preds.items():
         aggs.append(F.avg(F.pow(F.col("rating") - p, 2)).alias(f"_mse{m}"))
@@ -181,6 +180,17 @@ def score_bias_models(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select(per_model, "n").select("s.model", "s.rmse", "n", "s.n_unscored")
 
 
+def gain_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each model lowers its parent's squared error on the test rows, and whether that could be chance."""
+    fit = fitted(spark, folder)
+    rows = biases.attach_effects(test_rows(spark, folder), {**fit.chain, **fit.time})
+    preds = predictions(fit.mu, lambda effect, k: F.coalesce(F.col(f"_b_{effect}")[k], F.lit(0.0)))
+    error = {model: F.pow(F.col("rating") - guess, 2) for model, guess in preds.items()}
+    gains = significance.mean_gains(rows, {model: error[parent] - error[model] for model, parent in PARENTS.items()}, workspace.store)
+    parent = F.create_map(*[F.lit(x) for pair in PARENTS.items() for x in pair])
+    return gains.select("model", parent[F.col("model")].alias("parent"), "n", "n_users", "gain", "standard_error")
+
+
 def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Model 7, fitted on train only, scored on test and validation; missing effects count 0."""
     model = fitted(spark, folder).model(7)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ratingkit.functions import utc_date, utc_hour
 from ratingkit.functions.calendar import arrival_delay_micros
-from ratingkit.operators import ingest
+from ratingkit.operators import biases, ingest
+
 
 def usable(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("rating").isNotNull() & F.col("rated_epoch").isNotNull())
@@ -72,3 +73,21 @@ def late_arrivals(stream: DataFrame) -> DataFrame:
 def file_counts(stream: DataFrame) -> DataFrame:
     """Valid and quarantined lines of every delivered file so far."""
     return ingest.file_counts(parsed_lines(stream))
+
+
+def scored_files(stream: DataFrame, model: biases.BiasModel, movies: DataFrame) -> DataFrame:
+    """Per delivered file: sums from which the model's error on its valid lines follows, and lines with unknown ids."""
+    valid = parsed_lines(stream).where("reason is null").join(movies.select("movie_id", "genres"), "movie_id", "left")
+    rows = biases.attach_effects(valid, model.tables)
+    guess = F.lit(model.mu)
+    for effect in model.tables:
+        guess = guess + F.coalesce(model.bias(effect), F.lit(0.0))
+    error, from_mean = F.col("rating") - guess, F.col("rating") - model.mu
+    return rows.groupBy("file_name").agg(
+        F.count("*").alias("n"),
+        F.count_if(model.bias("user").isNull()).alias("n_new_user"),
+        F.count_if(model.bias("movie").isNull()).alias("n_new_movie"),
+        F.sum(error).alias("error"),
+        F.sum(error * error).alias("squares"),
+        F.sum(from_mean * from_mean).alias("squares_mean"),
+    )

@@ -11,12 +11,14 @@ pass any streaming DataFrame to the functions of
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import ingest
+from ratingkit.operators import biases, ingest
+from ratingkit.plans import data, models
 from ratingkit.sources import tables
 from ratingkit.streaming import aggregates
 from ratingkit.streaming.sinks import BatchLog, MultiBatchLog, latest_per_key, read_log, run_available, table_stream
@@ -104,3 +106,38 @@ def stream_rating_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     source = tables.table_location(folder, tables.RATING_LINES)
     sink, checkpoint = _paths(spark, "rating_file_counts", source)
     return run_log_aggregate(spark, source, sink, checkpoint, aggregates.file_counts, ["file_name"])
+
+
+def kept_model(spark: SparkSession, folder: str, path: str) -> biases.BiasModel:
+    """The regularized model of the current ratings on the scale, fitted once and kept at ``path`` from then on."""
+    done = workspace.committed(spark, path)
+    if done is None:
+        done = f"{path}/{uuid.uuid4().hex}"
+        ratings = data.current_ratings(spark, folder).where("rating between 0.5 and 5")
+        rows = workspace.store(biases.with_model_keys(ratings, tables.movies(spark, folder)), "scoring_ratings")
+        biases.fit_biases(rows, lam=models.LAM, store=workspace.store).effect_rows().write.parquet(done)
+    return biases.from_effect_rows(spark.read.parquet(done))
+
+
+def score_lines(
+    spark: SparkSession, source: str, model: biases.BiasModel, movies: DataFrame, sink: str, checkpoint: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Score the streamed rating lines under ``source`` with a fixed model; return its errors per delivered file."""
+    build = lambda stream: aggregates.scored_files(stream, model, movies)
+    files = run_log_aggregate(spark, source, sink, checkpoint, build, ["file_name"], files_per_trigger)
+    mean = lambda total: F.col(total) / F.col("n")
+    return files.select(
+        "file_name", "n", "n_new_user", "n_new_movie",
+        mean("error").alias("mean_error"), F.sqrt(mean("squares")).alias("rmse"), F.sqrt(mean("squares_mean")).alias("rmse_mean"),
+    )
+
+
+def stream_score_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the fitted model on newly delivered ratings, per file: they show when a refit is due.
+
+    The model is kept beside the stream's checkpoint, so a restart goes on with the same one.
+    """
+    source = tables.table_location(folder, tables.RATING_LINES)
+    sink, checkpoint = _paths(spark, "score_ratings", source)
+    model = kept_model(spark, folder, f"{checkpoint.removesuffix('/checkpoint')}/model")
+    return score_lines(spark, source, model, tables.movies(spark, folder), sink, checkpoint)
