@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingkit import workspace
-from ratingkit.operators import biases, factors, neighbours, recommend, similarity
+from ratingkit.operators import biases, factor_tables, factors, neighbours, recommend, similarity
 from ratingkit.plans import data, models, splits
 from ratingkit.sources import tables, triples
 
@@ -98,7 +98,11 @@ def tuning(spark: SparkSession, folder: str) -> list[tuple[int, float, float]]:
 
     def build():
         rows = factors.hash_folds(residual_rows(spark, folder), FOLDS, SEED, ["user_id", "movie_id", "rated_epoch", "ingested_at"])
-        errors = factors.tune(factors.by_user(rows, "residual"), shapes, TUNE_ITERATIONS, SEED, FOLDS)
+        ratings = factors.by_user(rows, "residual", factors.most_movies(shapes))
+        if ratings.movies is None:
+            errors = factor_tables.tune(factor_tables.pieces(ratings), shapes, TUNE_ITERATIONS, SEED, FOLDS)
+        else:
+            errors = factors.tune(ratings, shapes, TUNE_ITERATIONS, SEED, FOLDS)
         return [(*shape, error) for shape, error in zip(shapes, errors)]
 
     return workspace.memo(spark, "factor_tuning", {"folder": folder}, build)
@@ -106,7 +110,9 @@ def tuning(spark: SparkSession, folder: str) -> list[tuple[int, float, float]]:
 
 def fit_vectors(rows: DataFrame, label: str, shapes: list[factors.Shape]) -> DataFrame:
     """Fit all models to ``label`` and return their vectors."""
-    ratings = factors.by_user(rows, label)
+    ratings = factors.by_user(rows, label, factors.most_movies(shapes))
+    if ratings.movies is None:
+        return factor_tables.fit(factor_tables.pieces(ratings), shapes, FIT_ITERATIONS, SEED)
     return factors.factor_rows(ratings, shapes, factors.fit(ratings, shapes, FIT_ITERATIONS, SEED))
 
 

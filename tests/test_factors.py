@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingkit.operators import factor_tables, recommend
 from ratingkit.operators import factors as operators
-from ratingkit.operators import recommend
 from ratingkit.plans import data, factors, models
 from ratingkit.sources import tables, triples
 
@@ -76,7 +76,8 @@ def test_holdout_triples_are_written_per_split(spark, request, which):
     assert all(not math.isnan(v) for v in [r["rating"] for r in rows.collect()])
 
 
-def test_vectors_solve_their_equations_for_any_ids(spark):
+@pytest.mark.parametrize("by_joins", [False, True])
+def test_vectors_solve_their_equations_for_any_ids(spark, by_joins):
     """Made-up ratings with ids beyond 32 bits, a movie that everyone rated, repeats and a user of many movies."""
     rng = np.random.default_rng(4)
     big = 1 << 40
@@ -84,8 +85,12 @@ def test_vectors_solve_their_equations_for_any_ids(spark):
     rows = [(big + u, -big + m, float(rng.normal())) for u, m in sorted(pairs) for _ in range(1 + (u + m) % 2)]
     table = spark.createDataFrame([*rows, (1, 1, None)], "user_id long, movie_id long, rating double")
     shapes = [operators.Shape(3, 0.1), operators.Shape(8, 0.5)]
-    ratings = operators.by_user(table, "rating")
-    found = operators.factor_rows(ratings, shapes, operators.fit(ratings, shapes, 5, 1)).collect()
+    ratings = operators.by_user(table, "rating", 5 if by_joins else 12)
+    if by_joins:
+        assert ratings.movies is None
+        found = factor_tables.fit(factor_tables.pieces(ratings, size=7), shapes, 2, 1).collect()
+    else:
+        found = operators.factor_rows(ratings, shapes, operators.fit(ratings, shapes, 5, 1)).collect()
     for model, (rank, penalty) in enumerate(shapes):
         vectors = {(r.side, r.id): np.array(r.factors) for r in found if r.model == model}
         assert len(vectors) == 60 + 12
@@ -96,6 +101,18 @@ def test_vectors_solve_their_equations_for_any_ids(spark):
             assert np.allclose(vectors["user", big + user], expected, atol=1e-4)
 
 
+def test_both_ways_find_the_structure(spark):
+    """Made-up ratings that follow one taste exactly: both ways of fitting predict the ones held out."""
+    rng = np.random.default_rng(5)
+    taste, kind = rng.choice([-1.0, -0.5, 0.5, 1.0], 80), rng.choice([-1.0, 1.0], 20)
+    rows = [(u, m, float(taste[u] * kind[m]), int(rng.integers(2))) for u in range(80) for m in range(20) if rng.random() < 0.7]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, fold int")
+    shapes = [operators.Shape(1, 0.001), operators.Shape(2, 0.01)]
+    errors = operators.tune(operators.by_user(table, "rating", 20), shapes, 3, 1, 2)
+    by_joins = factor_tables.tune(factor_tables.pieces(operators.by_user(table, "rating", 0), size=50), shapes, 3, 1, 2)
+    assert max(errors) < 0.1 and max(by_joins) < 0.1
+
+
 def test_factorization_gains_on_clean_ratings(spark, medium_dir):
     rows = factors.factorization_gain(spark, medium_dir).collect()
     assert len(rows) == 10 and len({(r.n, r.basis, r.rmse_bias) for r in rows}) == 2
