@@ -21,7 +21,7 @@ from ratingkit.operators import biases, ingest
 from ratingkit.plans import data, models
 from ratingkit.sources import tables
 from ratingkit.streaming import aggregates
-from ratingkit.streaming.sinks import BatchLog, MultiBatchLog, latest_per_key, read_log, run_available, table_stream
+from ratingkit.streaming.sinks import BatchLog, MultiBatchLog, compact, latest_per_key, read_log, run_available, table_stream
 
 log = logging.getLogger("ratingkit.streaming")
 
@@ -68,6 +68,7 @@ def run_log_aggregate(
 ) -> DataFrame:
     """Stream the log files under ``source`` through ``build`` into ``sink``; return the serving view."""
     aggregate_to_end(spark, build(table_stream(spark, source, files_per_trigger)), sink, checkpoint)
+    compact(spark, sink, keys)
     return latest_per_key(spark, sink, keys)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratingkit.plans.reference import reference_sql
 from ratingkit.sources import tables
 from ratingkit.streaming import aggregates, jobs
-from ratingkit.streaming.sinks import BatchLog, read_log
+from ratingkit.streaming.sinks import BatchLog, compact, latest_per_key, read_log
 from tests.oracle import assert_same
 
 STREAM_JOBS = [
@@ -93,6 +93,18 @@ def test_old_arrivals_delivered_last_are_counted(spark, scratch):
         assert got.count() == k + 1
 
 
+def test_view_is_stored_again_after_enough_changes(spark, scratch):
+    """100 keys, then few changes, then many: the view is always right, and the stored one saves reading old batches."""
+    sink, want = f"{scratch}/sink", {}
+    for batch, (first, last) in enumerate([(0, 100), (0, 10), (5, 60), (90, 101)]):
+        BatchLog(sink)(spark.range(first, last).select("id", F.lit(batch).alias("value")), batch)
+        want |= dict.fromkeys(range(first, last), batch)
+        compact(spark, sink, ["id"])
+        assert {r.id: r.value for r in latest_per_key(spark, sink, ["id"]).collect()} == want
+    assert sorted(os.listdir(f"{sink}_views")) == ["upto=0", "upto=2"]
+    assert not any("batch_id=0" in file or "batch_id=1" in file for file in latest_per_key(spark, sink, ["id"]).inputFiles())
+
+
 def test_half_written_attempt_is_not_read(spark, scratch):
     batch = spark.range(10)
     batch.write.parquet(f"{scratch}/sink/batch_id=0/attempt=stopped")
