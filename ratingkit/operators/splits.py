@@ -12,7 +12,8 @@ task.  Instead the rows are spread over hash buckets (the first hex digits of
 the MD5, which is also the first sort key): a small table of per-bucket counts
 turns into offsets, and ``row_number`` runs inside each (stratum, bucket).
 The offsets table has at most 4 x 16^digits rows, a fixed bound, so it is
-broadcast.
+broadcast.  To tell which rows are held, only the one bucket of each stratum in
+which the limit falls is ranked; all other rows stay where they are.
 """
 
 from __future__ import annotations
@@ -60,41 +61,62 @@ def hash_key(purpose: str, seed: int) -> Column:
     )
 
 
-def stratified_rank(rows: DataFrame, purpose: str, seed: int, bucket_digits: int = 4) -> DataFrame:
-    """Add ``stratum``, ``rank`` (from 0 inside the stratum) and ``stratum_size``."""
+def bucketed(rows: DataFrame, purpose: str, seed: int, digits: int) -> DataFrame:
+    """Add ``stratum`` and ``_b``, the bucket of the row's hash."""
     cuts = rating_cuts(rows)
-    rows = rows.drop("stratum")
-    keyed = rows.withColumns(
-        {
-            "stratum": stratum_of(F.col("rating"), cuts),
-            "_h": hash_key(purpose, seed),
-        }
-    ).withColumn("_b", F.conv(F.substring("_h", 1, bucket_digits), 16, 10).cast("int"))
+    bucket = F.conv(F.substring(hash_key(purpose, seed), 1, digits), 16, 10).cast("int")
+    return rows.drop("stratum").withColumns({"stratum": stratum_of(F.col("rating"), cuts), "_b": bucket})
+
+
+def bucket_offsets(keyed: DataFrame) -> DataFrame:
+    """Per stratum and bucket, the number of rows in earlier buckets ``_off`` and the ``stratum_size``."""
     counts = keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy("stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
+    return counts.select(
         "stratum",
         "_b",
         (F.sum("_c").over(running) - F.col("_c")).alias("_off"),
         F.sum("_c").over(Window.partitionBy("stratum")).alias("stratum_size"),
     )
+
+
+def rank_in_buckets(keyed: DataFrame, offsets: DataFrame, purpose: str, seed: int) -> DataFrame:
+    """Add ``rank`` and ``stratum_size`` to the rows of the buckets in ``offsets``."""
+    # The hash is as long as the rest of the row, so it is worked out again where the bucket is sorted instead of being shuffled.
+    gathered = keyed.repartition("stratum", "_b").withColumn("_h", hash_key(purpose, seed))
     inside = Window.partitionBy("stratum", "_b").orderBy("_h", *ORDER_TIES)
-    ranked = keyed.join(F.broadcast(offsets), ["stratum", "_b"]).withColumn(
-        "rank", F.col("_off") + F.row_number().over(inside) - 1
-    )
-    return ranked.select(*rows.columns, "stratum", "rank", "stratum_size")
+    ranked = gathered.join(F.broadcast(offsets), ["stratum", "_b"])
+    return ranked.withColumn("rank", F.col("_off") + F.row_number().over(inside) - 1).drop("_h", "_off")
+
+
+def stratified_rank(rows: DataFrame, purpose: str, seed: int, bucket_digits: int = 4) -> DataFrame:
+    """Add ``stratum``, ``rank`` (from 0 inside the stratum) and ``stratum_size``."""
+    keyed = bucketed(rows, purpose, seed, bucket_digits)
+    ranked = rank_in_buckets(keyed, bucket_offsets(keyed), purpose, seed)
+    return ranked.select(*rows.columns, *([] if "stratum" in rows.columns else ["stratum"]), "rank", "stratum_size")
 
 
-def held_flag(p: float | Fraction) -> Column:
+def held_flag(p: float | Fraction, rank: str = "rank") -> Column:
     """``rank < p * stratum_size`` in exact arithmetic."""
     frac = Fraction(str(p)) if isinstance(p, float) else Fraction(p)
-    return F.col("rank") * F.lit(frac.denominator) < F.col("stratum_size") * F.lit(frac.numerator)
+    return F.col(rank) * F.lit(frac.denominator) < F.col("stratum_size") * F.lit(frac.numerator)
 
 
-def stratified_flag(rows: DataFrame, p: float, seed: int, purpose: str) -> DataFrame:
+def stratified_flag(rows: DataFrame, p: float, seed: int, purpose: str, bucket_digits: int = 4) -> DataFrame:
     """Every row with its ``stratum`` and ``held`` flag; ceil(p * size) rows of each stratum are held."""
-    ranked = stratified_rank(rows, purpose, seed)
-    return ranked.withColumn("held", held_flag(p)).drop("rank", "stratum_size")
+    keyed = bucketed(rows, purpose, seed, bucket_digits)
+    begun = bucket_offsets(keyed).where(held_flag(p, "_off"))
+    last = begun.groupBy("stratum").agg(F.max_by(F.struct("_b", "_off", "stratum_size"), "_b").alias("last")).select("stratum", "last.*").collect()
+    edge = F.lit(None).cast("int")
+    for row in last:
+        edge = F.when(F.col("stratum") == row["stratum"], row["_b"]).otherwise(edge)
+    columns = [*(c for c in rows.columns if c != "stratum"), "stratum"]
+    clear = keyed.where(~F.col("_b").eqNullSafe(edge)).select(*columns, F.coalesce(F.col("_b") < edge, F.lit(False)).alias("held"))
+    if not last:
+        return clear
+    offsets = rows.sparkSession.createDataFrame(last, "stratum int, _b int, _off long, stratum_size long")
+    ranked = rank_in_buckets(keyed.where(F.col("_b") == edge), offsets, purpose, seed)
+    return clear.unionByName(ranked.select(*columns, held_flag(p).alias("held")))
 
 
 def _warm_flags(held: DataFrame, kept: DataFrame) -> DataFrame:

@@ -93,14 +93,13 @@ def test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def folds_with_cold(spark: SparkSession, folder: str) -> DataFrame:
-    """Train rows with their fold and the flag for rows that must train in every fold."""
-    rows = train(spark, folder)
-
-    def build() -> DataFrame:
-        return splits.fold_cold_flags(splits.stratified_folds(rows, **FOLDS))
+    """Train rows with their fold and the flag for rows that must train in every fold.
 
-    out = workspace.materialize(spark, "folds", {"folder": folder, **FOLDS}, build)
-    return out.select(*tables.RATING_COLUMNS, "fold", "cold")
+    The folds are stored before users and movies are looked up in them, so the rows are ranked once.
+    """
+    rows = train(spark, folder)
+    folded = workspace.materialize(spark, "folds", {"folder": folder, **FOLDS}, lambda: splits.stratified_folds(rows, **FOLDS))
+    return splits.fold_cold_flags(folded).select(*tables.RATING_COLUMNS, "fold", "cold")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
