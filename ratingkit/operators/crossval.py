@@ -3,20 +3,27 @@
 What a movie's effect needs is its number of ratings and their sum, for every
 penalty alike.  One pass adds these up for all folds: a fold trains on all rows
 but its own, so its totals are differences.  Each row then carries two numbers per
-movie instead of one effect per penalty, and every fold only fits the users' and
-genres' effects before it is scored.
+movie instead of one effect per penalty.  In this narrow form a fold's rows are
+shuffled once, in groups of users.  The users' effects for all penalties are worked
+out where the users' rows lie and never leave the task; only sums per genres do,
+which hold all that the genres' effects and the errors need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.operators.biases import Store, _keep
 from ratingkit.operators.splits import role_in
 
+#: About how many rows of whole users are worked on together.
+GROUP_ROWS = 100_000
+
 
 def penalty_grid(start: float = 2.0, stop: float = 14.0, step: float = 0.25) -> list[float]:
     """Inclusive grid ``start, start + step, ..., stop``."""
@@ -32,6 +39,32 @@ def movie_totals(base: DataFrame, k: int) -> DataFrame:
     )
 
 
+def genres_sums(table: pa.Table, lams: Sequence[float]) -> pa.Table:
+    """Fit the effects of the users in ``table`` and add up what these leave of the ratings.
+
+    For every genres value, training and test rows apart: the number of rows, and per
+    penalty the sum ``x`` of the rests and ``xx`` of their squares.  Users without
+    training rows are left out.
+    """
+    _, user = np.unique(table.column("user_id").to_numpy(), return_inverse=True)
+    genres = table.column("genres").combine_chunks().dictionary_encode(null_encoding="encode")
+    test, e, m, s = (table.column(name).to_numpy() for name in ("test", "e", "m", "s"))
+    trained = np.bincount(user[~test])
+    trained = np.pad(trained, (0, user.max() + 1 - len(trained)))
+    known = trained[user] > 0
+    found, place = np.unique(2 * genres.indices.to_numpy()[known] + test[known], return_inverse=True)
+    x, xx = np.zeros((len(found), len(lams))), np.zeros((len(found), len(lams)))
+    for j, lam in enumerate(lams):
+        left = (e - s / (m + lam))[known]
+        effect = np.bincount(user[known], np.where(test[known], 0.0, left), len(trained)) / (np.maximum(trained, 1) + lam)
+        rest = left - effect[user[known]]
+        x[:, j], xx[:, j] = np.bincount(place, rest, len(found)), np.bincount(place, rest * rest, len(found))
+    named = genres.dictionary.take(pa.array(found // 2))
+    return pa.table(
+        {"genres": named, "test": found % 2 == 1, "n": np.bincount(place, minlength=len(found)), "x": pa.array(list(x), pa.list_(pa.float64())), "xx": pa.array(list(xx), pa.list_(pa.float64()))}
+    )
+
+
 def cross_validate(base: DataFrame, totals: DataFrame, lams: Sequence[float], fold: int, store: Store = _keep) -> DataFrame:
     """RMSE of each penalty on the fold's test rows; a genres group unseen in training counts 0.
 
@@ -43,21 +76,22 @@ def cross_validate(base: DataFrame, totals: DataFrame, lams: Sequence[float], fo
     # What differs between folds comes from this table, so Spark generates and compiles the code for all penalties only once.
     m = F.col("counts")[fold]
     movies = totals.select("movie_id", F.lit(fold).alias("held"), F.lit(mu).alias("mu"), m.alias("m"), (F.col("sums")[fold] - mu * m).alias("s"))
-    rows = base.join(store(movies, "cv_movies"), "movie_id").withColumn("role", role_in(F.col("held")))
-    train, test = rows.where("role = 'train'"), rows.where("role = 'test'")
+    rows = base.join(store(movies, "cv_movies"), "movie_id").where("user_id IS NOT NULL")
+    group = F.pmod(F.xxhash64("user_id"), F.lit((whole["n"] or 0) // GROUP_ROWS + 1)).alias("part")
+    rows = rows.select(group, "user_id", "genres", (F.col("rating") - F.col("mu")).alias("e"), "m", "s", (role_in(F.col("held")) == "test").alias("test"))
+    parts = rows.groupBy("part").applyInArrow(
+        lambda table: genres_sums(table, lams), "genres string, test boolean, n long, x array<double>, xx array<double>"
+    )
     every = lambda term: F.expr(f"array({', '.join(term(j, float(lam)) for j, lam in enumerate(lams))})")  # one SQL text: quick to build
-    left = lambda lam: f"rating - mu - s / (m + {lam}D)"
-
-    def effects(rows: DataFrame, key: str, rest: Callable[[int, float], str]) -> DataFrame:
-        """The key's effect for every penalty."""
-        shrunk = every(lambda j, lam: f"sum({rest(j, lam)}) / (count(*) + {lam}D)")
-        return store(rows.groupBy(key).agg(shrunk.alias(f"of_{key}")), f"cv_{key}")
-
-    users = effects(train, "user_id", lambda j, lam: left(lam))
-    genres = effects(train.join(users, "user_id"), "genres", lambda j, lam: f"{left(lam)} - of_user_id[{j}]").withColumnRenamed("genres", "named")
-    scored = test.join(users, "user_id").join(genres, F.col("genres").eqNullSafe(F.col("named")), "left")
-    squares = every(lambda j, lam: f"avg(power({left(lam)} - of_user_id[{j}] - coalesce(of_genres[{j}], 0D), 2))")
-    found = scored.agg(F.count("*").alias("n"), squares.alias("squares")).where("n > 0")
+    sums = parts.groupBy("genres", "test").agg(
+        F.sum("n").alias("n"), every(lambda j, lam: f"sum(x[{j}])").alias("x"), every(lambda j, lam: f"sum(xx[{j}])").alias("xx")
+    )
+    sums = store(sums, "cv_genres")
+    genres = sums.where("NOT test").select(F.col("genres").alias("named"), every(lambda j, lam: f"x[{j}] / (n + {lam}D)").alias("b"))
+    scored = sums.where("test").join(genres, F.col("genres").eqNullSafe(F.col("named")), "left")
+    b = lambda j: f"coalesce(b[{j}], 0D)"
+    squares = every(lambda j, lam: f"sum(xx[{j}] - 2 * {b(j)} * x[{j}] + n * {b(j)} * {b(j)}) / sum(n)")
+    found = scored.agg(F.sum("n").alias("n"), squares.alias("squares")).where("n > 0")
     return found.select(F.lit(fold).alias("cv_fold"), F.posexplode("squares").alias("j", "square"), "n").select(
         "cv_fold", F.get(F.lit(list(lams)), F.col("j")).alias("lam"), F.sqrt("square").alias("rmse"), "n"
     )
