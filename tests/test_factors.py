@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,14 @@ def test_vectors_solve_their_equations_for_any_ids(spark, by_joins):
             assert np.allclose(vectors["user", big + user], expected, atol=1e-4)
 
 
+def test_small_batches_are_worked_on_together():
+    cells = pa.array([[{"movie_id": 1, "n": 1.0}], [], [{"movie_id": 2, "n": 1.0}] * 3])
+    batches = [pa.record_batch({"user_id": [3 * k, 3 * k + 1, 3 * k + 2], "cells": cells}) for k in range(40)]
+    joined = list(operators.larger(iter(batches)))
+    assert len(joined) == 1 and joined[0].column("user_id").to_pylist() == list(range(120))
+    assert len(joined[0].column("cells").flatten()) == 160 and not list(operators.larger(iter([])))
+
+
 def test_both_ways_find_the_structure(spark):
     """Made-up ratings that follow one taste exactly: both ways of fitting predict the ones held out."""
     rng = np.random.default_rng(5)
