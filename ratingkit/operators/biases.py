@@ -86,20 +86,31 @@ def fit_chain(rows: DataFrame, effects: Sequence[str], lams: Sequence[float], mu
     return tables
 
 
-def fit_time_effects(
-    train: DataFrame, mu: float, tables: dict[str, DataFrame], j: int, keys: Sequence[str], store: Store = _keep
-) -> dict[str, DataFrame]:
-    """Mean residual per hour, week and year after the given effects, in one grouping-sets pass."""
+def fit_genres_and_time(
+    train: DataFrame, mu: float, tables: dict[str, DataFrame], lams: Sequence[float], keys: Sequence[str], store: Store = _keep
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The genres effect after the given effects, and the mean residual per hour, week and year after all of these.
+
+    The time effects use the first of ``lams``.  A time effect's residuals are those before the genres
+    effect less one number per genres value, so sums per genres and time give both, and the training
+    rows meet their users' effects once.
+    """
     df = attach_effects(train, tables).withColumn("_mu", F.lit(float(mu)))
-    df = df.withColumn("_e", _residual(j, list(tables)))
-    grouped = df.groupingSets([[k] for k in keys], *keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_e").alias("_m"), *[F.grouping(k).alias(f"_g_{k}") for k in keys]
+    df = df.withColumns({f"_e{j}": _residual(j, list(tables)) for j in range(len(lams))})
+    sums = [F.sum(f"_e{j}").alias(f"_s{j}") for j in range(len(lams))]
+    grouped = df.groupingSets([["genres", k] for k in keys], "genres", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count("_e0").alias("_m"), *sums, *[F.grouping(k).alias(f"_g_{k}") for k in keys]
     )
-    grouped = store(grouped, "time_effects")
-    out = {}
+    grouped = store(grouped, "genres_time_sums")
+    totals = grouped.where(F.col(f"_g_{keys[0]}") == 0).groupBy("genres").agg(F.sum("n").alias("n"), *[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(len(lams))])
+    biases = F.array(*[F.col(f"_s{j}") / (F.col("n") + F.lit(float(lam))) for j, lam in enumerate(lams)])
+    genres = store(totals.select("genres", "n", biases.alias("b")), "effect_genres")
+    left = _attach(grouped, genres, "genres").withColumn("_left", F.col("_s0") - F.col("_m") * F.col("_b_genres")[0])
+    time = {}
     for k in keys:
-        out[k] = grouped.where(F.col(f"_g_{k}") == 0).select(k, "n", F.array(F.col("_m")).alias("b"))
-    return out
+        mean = F.array(F.sum("_left") / F.sum("_m")).alias("b")
+        time[k] = store(left.where(F.col(f"_g_{k}") == 0).groupBy(k).agg(F.sum("n").alias("n"), mean), f"effect_{k}")
+    return genres, time
 
 
 @dataclass

@@ -129,29 +129,27 @@ def _warm_flags(held: DataFrame, kept: DataFrame) -> DataFrame:
 
 def holdout_split(
     rows: DataFrame, p: float = 0.1, seed: int = 1, purpose: str = "holdout", store: Store = _keep
-) -> DataFrame:
-    """Label rows 'dev' or 'validation'; held rows with a user or movie unseen in dev move back to dev, marked ``moved``."""
-    cols = rows.columns
-    flagged = store(stratified_flag(rows, p, seed, purpose), "holdout_flagged")
-    kept = flagged.where(~F.col("held"))
-    checked = _warm_flags(flagged.where(F.col("held")), kept)
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of dev, and the held rows with their ``split``.
+
+    Held rows are 'validation'; those with a user or movie unseen in dev move back to 'dev', marked ``moved``.
+    Only the rows of dev are stored on the way, so a caller that keeps them has them written once.
+    """
+    flagged = stratified_flag(rows, p, seed, purpose).drop("stratum")
+    kept = store(flagged.where(~F.col("held")).drop("held"), "dev")
+    checked = _warm_flags(flagged.where("held"), kept)
     moved = F.when(F.col("warm"), F.lit("validation")).otherwise(F.lit("dev"))
-    return kept.select(*cols, F.lit("dev").alias("split"), F.lit(False).alias("moved")).unionByName(
-        checked.select(*cols, moved.alias("split"), (~F.col("warm")).alias("moved"))
-    )
+    return kept, checked.select(*rows.columns, moved.alias("split"), (~F.col("warm")).alias("moved"))
 
 
 def train_test_split(
     rows: DataFrame, p: float = 0.2, seed: int = 1, purpose: str = "test", store: Store = _keep
-) -> DataFrame:
-    """Label rows 'train' or 'test', or 'dropped' where a held row's user or movie is unseen in train."""
-    cols = rows.columns
-    flagged = store(stratified_flag(rows, p, seed, purpose), "test_flagged")
-    kept = flagged.where(~F.col("held"))
-    checked = _warm_flags(flagged.where(F.col("held")), kept)
-    return kept.select(*cols, F.lit("train").alias("split")).unionByName(
-        checked.select(*cols, F.when(F.col("warm"), F.lit("test")).otherwise(F.lit("dropped")).alias("split"))
-    )
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of train, which are stored, and the held rows as 'test', or 'dropped' where the user or movie is unseen in train."""
+    flagged = stratified_flag(rows, p, seed, purpose).drop("stratum")
+    kept = store(flagged.where(~F.col("held")).drop("held"), "train")
+    checked = _warm_flags(flagged.where("held"), kept)
+    return kept, checked.select(*rows.columns, F.when(F.col("warm"), F.lit("test")).otherwise(F.lit("dropped")).alias("split"))
 
 
 def stratified_folds(rows: DataFrame, k: int = 5, seed: int = 1, purpose: str = "fold") -> DataFrame:

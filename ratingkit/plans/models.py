@@ -3,8 +3,8 @@
 Models 1-3 are prefixes of one ordered pass (movie, user, genres; no penalty);
 models 4-6 add an hour, week or year effect to model 3; model 7 shrinks the
 three effects of model 3 by one penalty.  The plain and the penalized pass are
-fitted together, as two entries of each effect's bias array, and the three time
-effects come from one grouping-sets aggregation.  Every effect table is stored
+fitted together, as two entries of each effect's bias array, and the genres and the three
+time effects come from one grouping-sets aggregation.  Every effect table is stored
 once per application and shared by all jobs.
 """
 
@@ -91,9 +91,10 @@ def fitted(spark: SparkSession, folder: str, lam: float = LAM) -> Fitted:
     def build() -> Fitted:
         train = train_rows(spark, folder)
         mu, n = biases.mean_and_count(train)
-        chain = biases.fit_chain(train, ("movie", "user", "genres"), [0.0, lam], mu, store=workspace.store)
-        time = biases.fit_time_effects(train, mu, chain, 0, TIME_KEYS, store=workspace.store)
-        return Fitted(mu, n, chain, time)
+        lams = [0.0, lam]
+        chain = biases.fit_chain(train, ("movie", "user"), lams, mu, store=workspace.store)
+        genres, time = biases.fit_genres_and_time(train, mu, chain, lams, TIME_KEYS, store=workspace.store)
+        return Fitted(mu, n, {**chain, "genres": genres}, time)
 
     return workspace.memo(spark, "bias_fit", {"folder": folder, "lam": lam}, build)
 

@@ -9,6 +9,7 @@ it back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,25 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return splits.stratified_flag(tables.usable_ratings(spark, folder), **HOLDOUT)
 
 
-def _holdout(spark: SparkSession, folder: str) -> DataFrame:
+def _written_sides(spark: SparkSession, name: str, params: dict, kept_part: str, build: Callable[[splits.Store], tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Write both parts of a split into one table: first the kept rows as its part ``kept_part``, then the held ones beside them."""
+
+    def write(path: str) -> None:
+        def keep(rows: DataFrame, _: str) -> DataFrame:
+            rows.write.parquet(f"{path}/{kept_part}")
+            return spark.read.schema(rows.schema).parquet(f"{path}/{kept_part}")
+
+        _, held = build(keep)
+        held.write.mode("append").partitionBy(*[part.split("=")[0] for part in kept_part.split("/")]).parquet(path)
 
-    def build() -> DataFrame:
-        return splits.holdout_split(tables.usable_ratings(spark, folder), store=workspace.store, **HOLDOUT)
+    return spark.read.parquet(workspace.written(spark, name, params, write))
 
-    return workspace.materialize(spark, "holdout", {"folder": folder, **HOLDOUT}, build, partition_by=["split", "moved"])
+
+def _holdout(spark: SparkSession, folder: str) -> DataFrame:
+    rows = tables.usable_ratings(spark, folder)
+    return _written_sides(
+        spark, "holdout", {"folder": folder, **HOLDOUT}, "split=dev/moved=false", lambda keep: splits.holdout_split(rows, store=keep, **HOLDOUT)
+    )
 
 
 def holdout(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,11 +80,9 @@ def holdout_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train_test(spark: SparkSession, folder: str) -> DataFrame:
     rows = dev(spark, folder)
-
-    def build() -> DataFrame:
-        return splits.train_test_split(rows, store=workspace.store, **TEST)
-
-    return workspace.materialize(spark, "train_test", {"folder": folder, **TEST}, build, partition_by=["split"])
+    return _written_sides(
+        spark, "train_test", {"folder": folder, **TEST}, "split=train", lambda keep: splits.train_test_split(rows, store=keep, **TEST)
+    )
 
 
 def train_test(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ratingkit.operators import splits
+from ratingkit.operators import biases, splits
 
 
 def test_only_rows_near_the_limit_are_moved_and_the_right_ones_are_held(spark):
@@ -30,3 +30,29 @@ def test_copies_of_one_rating_across_the_limit_are_held_in_part(spark):
     flagged = splits.stratified_flag(rows, 0.1, 1, "holdout")
     assert flagged.where("held").count() == 3 and flagged.count() == 25
     assert splits.stratified_flag(rows.limit(0), 0.1, 1, "holdout").count() == 0
+
+
+def test_every_row_of_a_split_is_written_once(spark):
+    rows = spark.range(0, 3000).select(
+        (F.col("id") % 90).alias("user_id"), (F.col("id") % 7).alias("movie_id"), (F.col("id") % 5 + 1.0).alias("rating"), F.col("id").alias("rated_epoch"), F.lit(0).cast("timestamp").alias("ingested_at")
+    )
+    for split in (splits.holdout_split, splits.train_test_split):
+        stored = []
+        kept, held = split(rows, store=lambda df, name: stored.append(df) or df)
+        assert [df.count() for df in stored] == [kept.count()] and kept.count() + held.count() == 3000
+        assert kept.select(rows.columns).union(held.select(rows.columns)).distinct().count() == 3000
+
+
+def test_genres_and_time_effects_of_one_pass_are_means_of_what_is_left(spark):
+    rows = spark.range(0, 600).select(
+        (F.col("id") % 5 + 0.5).alias("rating"), (F.col("id") % 11).alias("movie_id"), (F.col("id") % 17).alias("user_id"),
+        F.when(F.col("id") % 11 > 2, F.concat(F.lit("Drama"), F.col("id") % 11 % 3)).alias("genres"),
+        (F.col("id") % 23).cast("int").alias("hour"), (F.col("id") % 13).cast("int").alias("week"), (F.col("id") % 4).cast("int").alias("year"),
+    )
+    chain = biases.fit_chain(rows, ("movie", "user", "genres"), [0.0, 2.0], 3.0)
+    before = {k: chain[k] for k in ("movie", "user")}
+    genres, time = biases.fit_genres_and_time(rows, 3.0, before, [0.0, 2.0], ("hour", "week", "year"))
+    values = lambda table, key: {row[key]: [row.n, *(round(b, 9) for b in row.b)] for row in table.collect()}
+    assert values(genres, "genres") == values(chain["genres"], "genres") and None in values(genres, "genres")
+    for key, table in time.items():
+        assert values(table, key) == values(biases.fit_chain(rows, ("movie", "user", "genres", key), [0.0], 3.0)[key], key)
