@@ -90,3 +90,16 @@ def test_scoring_goes_on_after_a_stop(spark, small_dir, scratch):
             shutil.copy(file, f"{scratch}/source")
         got = streams.score_lines(spark, f"{scratch}/source", model, movies, f"{scratch}/sink", f"{scratch}/checkpoint", files_per_trigger=1)
     assert_same(got, small_dir, reference_sql("stream_score_ratings"))
+
+
+def test_history_is_counted_without_storing_it_per_key(spark):
+    """Made-up ratings over three days, some in the same second, some without genres."""
+    rows = [(u, u % 3, float(u % 5 + 1), 43200 * (u % 6), None if u % 4 else "Drama") for u in range(40)]
+    events = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_epoch long, genres string")
+    stored = []
+    found = history.prior_features(events, {"movie": "movie_id", "genres": "genres"}, lambda df, name: stored.append(name) or df).collect()
+    assert stored == ["rating_events"] and len(found) == 40
+    for r in found:
+        for name, key in (("movie", 1), ("genres", 4)):
+            past = [x[2] for x in rows if x[key] == (r.movie_id, r.genres)[key == 4] and x[3] < r.rated_epoch]
+            assert r[f"{name}_n"] == len(past) and (r[f"{name}_avg"] == (pytest.approx(sum(past) / len(past)) if past else None))
