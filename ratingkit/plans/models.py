@@ -206,15 +206,6 @@ def evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cv_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows with fold, cold flag and effect keys."""
-    rows = splits.folds_with_cold(spark, folder)
-    cat = tables.movies(spark, folder)
-    return workspace.materialize(
-        spark, "cv_base", {"folder": folder}, lambda: biases.with_model_keys(rows, cat)
-    )
-
-
 def cross_validate_penalty(
     spark: SparkSession, folder: str, lams: list[float] | None = None
 ) -> DataFrame:
@@ -224,12 +215,21 @@ def cross_validate_penalty(
     still missing when it is started again, in a new application too.
     """
     lams = CV_LAMS if lams is None else lams
-    base = cv_base(spark, folder)
-    totals = workspace.materialize(spark, "cv_movies", {"folder": folder}, lambda: crossval.movie_totals(base, splits.FOLDS["k"]))
+    genres = tables.movies(spark, folder).select("movie_id", "genres")
+    users = workspace.materialize(spark, "cv_users", {"folder": folder}, lambda: crossval.by_user(splits.folded(spark, folder)))
+    totals = workspace.materialize(
+        spark, "cv_movies", {"folder": folder}, lambda: crossval.totals_by_user(users, splits.FOLDS["k"]).join(genres, "movie_id", "left")
+    )
+    if totals.count() > crossval.MOST_MOVIES:
+        cold = (F.col("alone") | F.col("single")).alias("cold")
+        rows = users.select("user_id", "alone", F.inline("cells")).join(totals, "movie_id")
+        validate, rows = crossval.cross_validate, rows.select("user_id", "movie_id", "rating", "fold", "genres", cold)
+    else:
+        validate, rows = crossval.cross_validate_users, users
 
     def fold(k: int) -> DataFrame:
         return workspace.materialize(
-            spark, "cv_fold", {"folder": folder, "lams": lams, "fold": k}, lambda: crossval.cross_validate(base, totals, lams, k, store=workspace.store)
+            spark, "cv_fold", {"folder": folder, "lams": lams, "fold": k}, lambda: validate(rows, totals, lams, k, store=workspace.store)
         )
 
     with ThreadPoolExecutor() as pool:  # each fold alone leaves most of a cluster idle

@@ -104,19 +104,17 @@ def test(spark: SparkSession, folder: str) -> DataFrame:
     return train_test(spark, folder).where(F.col("split") == "test").drop("split")
 
 
-def folds_with_cold(spark: SparkSession, folder: str) -> DataFrame:
-    """Train rows with their fold and the flag for rows that must train in every fold.
-
-    The folds are stored before users and movies are looked up in them, so the rows are ranked once.
-    """
+def folded(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows with their fold, stored, so the rows are ranked once."""
     rows = train(spark, folder)
-    folded = workspace.materialize(spark, "folds", {"folder": folder, **FOLDS}, lambda: splits.stratified_folds(rows, **FOLDS))
-    return splits.fold_cold_flags(folded).select(*tables.RATING_COLUMNS, "fold", "cold")
+    return workspace.materialize(spark, "folds", {"folder": folder, **FOLDS}, lambda: splits.stratified_folds(rows, **FOLDS))
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return folds_with_cold(spark, folder).drop("cold")
+    return folded(spark, folder).select(*tables.RATING_COLUMNS, "fold")
 
 
 def repair_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return splits.repair_folds(folds_with_cold(spark, folder), FOLDS["k"])
+    """Every train row and fold with the row's role there."""
+    flagged = splits.fold_cold_flags(folded(spark, folder)).select(*tables.RATING_COLUMNS, "fold", "cold")
+    return splits.repair_folds(flagged, FOLDS["k"])

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from ratingkit.operators import crossval
+from ratingkit.operators import crossval, splits
 
 
 def test_nothing_stored_grows_with_the_users(spark):
@@ -41,3 +41,29 @@ def test_nothing_stored_grows_with_the_users(spark):
             effects.append((key, {k: sum(v) / (len(v) + lam) for k, v in own.items()}))
         assert found[lam].n == len(test)
         assert math.isclose(found[lam].rmse, math.sqrt(sum(left(r) ** 2 for r in test) / len(test)), rel_tol=1e-9)
+
+
+def test_folds_read_users_where_they_lie(spark):
+    """Both ways of fitting a fold agree, users and movies of a single fold included, and the way by user shuffles no ratings."""
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2900, F.col("id") % 300).otherwise(F.col("id")).alias("user_id"),
+        F.when(F.col("id") % 97 == 0, F.lit(None)).when(F.col("id") == 5, 99).otherwise(F.col("id") * 7 % 11).alias("movie_id"),
+        (F.col("id") * 31 % 9 / 2 + 0.5).alias("rating"),
+        (F.col("id") * 13 % 1009 % 3).cast("int").alias("fold"),
+    ).localCheckpoint()
+    catalog = spark.range(0, 9).select(F.col("id").alias("movie_id"), F.when(F.col("id") > 1, F.concat(F.lit("g"), F.col("id") % 2)).alias("genres"))
+    users = crossval.by_user(rows).localCheckpoint()
+    totals = crossval.totals_by_user(users, 3).join(catalog, "movie_id", "left").localCheckpoint()
+    base = splits.fold_cold_flags(rows).join(catalog, "movie_id", "left").localCheckpoint()
+    plans = []
+
+    def store(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    for fold in range(3):
+        by_joins = crossval.cross_validate(base, crossval.movie_totals(base, 3), [2.0, 5.0], fold).orderBy("lam").collect()
+        found = crossval.cross_validate_users(users, totals, [2.0, 5.0], fold, store).orderBy("lam").collect()
+        assert [(r.lam, r.n) for r in found] == [(r.lam, r.n) for r in by_joins] and len(found) == 2
+        assert all(math.isclose(a.rmse, b.rmse, rel_tol=1e-9) for a, b in zip(found, by_joins))
+    assert plans and not any("Join" in plan or "FlatMapGroups" in plan for plan in plans)
