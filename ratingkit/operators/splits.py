@@ -158,16 +158,17 @@ def stratified_folds(rows: DataFrame, k: int = 5, seed: int = 1, purpose: str =
     return ranked.withColumn("fold", (F.col("rank") % k).cast("int")).drop("rank", "stratum_size", "stratum")
 
 
-def fold_cold_flags(folded: DataFrame) -> DataFrame:
+def fold_cold_flags(folded: DataFrame, store: Store = _keep) -> DataFrame:
     """Add ``cold``: the row's user or movie has no row in any other fold.
 
     Such a row would be a test row whose user or movie is missing from that
     fold's training side, so it trains in every fold instead.  Per-user and
     per-movie fold ranges are aggregates joined back, not windows, so a bulk
-    account does not put all its rows in one task.
+    account does not put all its rows in one task.  The movies' ranges are stored,
+    so that their size is known and the rows are shuffled for the users only.
     """
     users = folded.groupBy("user_id").agg((F.min("fold") == F.max("fold")).alias("_uc"))
-    movies = folded.groupBy("movie_id").agg((F.min("fold") == F.max("fold")).alias("_mc"))
+    movies = store(folded.groupBy("movie_id").agg((F.min("fold") == F.max("fold")).alias("_mc")), "movie_folds")
     return (
         folded.join(users, "user_id", "left")
         .join(movies, "movie_id", "left")

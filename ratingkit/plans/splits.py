@@ -116,5 +116,5 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Every train row and fold with the row's role there."""
-    flagged = splits.fold_cold_flags(folded(spark, folder)).select(*tables.RATING_COLUMNS, "fold", "cold")
+    flagged = splits.fold_cold_flags(folded(spark, folder), workspace.store).select(*tables.RATING_COLUMNS, "fold", "cold")
     return splits.repair_folds(flagged, FOLDS["k"])

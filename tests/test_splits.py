@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ratingkit import workspace
 from ratingkit.operators import biases, splits
 
 
@@ -56,3 +57,14 @@ def test_genres_and_time_effects_of_one_pass_are_means_of_what_is_left(spark):
     assert values(genres, "genres") == values(chain["genres"], "genres") and None in values(genres, "genres")
     for key, table in time.items():
         assert values(table, key) == values(biases.fit_chain(rows, ("movie", "user", "genres", key), [0.0], 3.0)[key], key)
+
+
+def test_folded_rows_are_not_shuffled_by_movie(spark):
+    rows = spark.range(0, 600).select((F.col("id") % 90).alias("user_id"), (F.col("id") % 13).alias("movie_id"), (F.col("id") % 5).cast("int").alias("fold"))
+    flagged = splits.fold_cold_flags(rows.localCheckpoint(), workspace.store)
+    assert "hashpartitioning(movie_id" not in flagged._jdf.queryExecution().executedPlan().toString()
+    folds = {}
+    for row in (every := flagged.collect()):
+        for key in (("user", row.user_id), ("movie", row.movie_id)):
+            folds.setdefault(key, set()).add(row.fold)
+    assert len(every) == 600 and all(r.cold == (1 in (len(folds["user", r.user_id]), len(folds["movie", r.movie_id]))) for r in every)
