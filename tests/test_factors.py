@@ -110,6 +110,31 @@ def test_small_batches_are_worked_on_together():
     assert len(joined[0].column("cells").flatten()) == 160 and not list(operators.larger(iter([])))
 
 
+def test_many_equations_are_solved_together():
+    """Made-up ratings of 900 users, from one to eleven each: all vectors solve their own equations."""
+    rng = np.random.default_rng(6)
+    lengths = rng.integers(1, 12, 900)
+    user = np.repeat(np.arange(900), lengths)
+    n, total, movie = rng.integers(1, 4, len(user)).astype(float), rng.normal(size=len(user)), rng.integers(0, 50, len(user))
+    vectors = rng.normal(size=(50, 5))
+    found = operators.solve_users(operators.Cells(user, movie, n, total, total), vectors, 0.1, 901)
+    assert np.isnan(found[900]).all()
+    for k in range(900):
+        v, own = vectors[movie[user == k]], n[user == k]
+        expected = np.linalg.solve((v.T * own) @ v + 0.1 * own.sum() * np.eye(5), v.T @ total[user == k])
+        assert np.allclose(found[k], expected)
+
+
+def test_fits_side_by_side_have_fewer_tasks_each(spark):
+    """Made-up ratings: every task of a fit sums up all movies, so fits that share the cluster split the users less."""
+    table = spark.range(400).selectExpr("nullif(id % 100, 0) as user_id", "id % 7 as movie_id", "cast(id as double) as rating")
+    cores = spark.sparkContext.defaultParallelism
+    whole, shared = (operators.by_user(table, "rating", 7, at_once) for at_once in (1, cores))
+    assert whole.blocks.count() == max(2, cores) and shared.blocks.count() == 2
+    rows = lambda ratings: sorted(map(str, ratings.cells().select("user_id", "movie_id", "n", "total").collect()))
+    assert rows(whole) == rows(shared) and sum("user_id=None" in row for row in rows(whole)) == 4
+
+
 def test_both_ways_find_the_structure(spark):
     """Made-up ratings that follow one taste exactly: both ways of fitting predict the ones held out."""
     rng = np.random.default_rng(5)
