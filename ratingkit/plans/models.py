@@ -156,9 +156,9 @@ def predictions(mu: float, bias: Callable[[str, int], Column]) -> dict[int, Colu
     return dict(enumerate([*chain, *timed, penalized]))
 
 
-def score_bias_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Test RMSE of models 0-7 in one pass over the test rows."""
-    fit = fitted(spark, folder)
+def score_bias_models(spark: SparkSession, folder: str, lam: float = LAM) -> DataFrame:
+    """Test RMSE of models 0-7 in one pass over the test rows; model 7 uses the penalty ``lam``."""
+    fit = fitted(spark, folder, lam)
     rows = biases.attach_effects(test_rows(spark, folder), {**fit.chain, **fit.time})
     preds = predictions(fit.mu, lambda effect, k: F.col(f"_b_{effect}")[k])
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -252,18 +252,15 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     models 1-3 the one before, models 4-7 model 3, nothing for model 0 and for
     the validation row.  ``improvement`` is the parent's RMSE minus the
     model's; ``overall_improvement`` is measured from the first model scored on
-    the same split.
+    the same split.  All models come from one fit, and each split is scored once.
     """
     lam = best_penalty(spark, folder)
-    tuned = fitted(spark, folder, lam)
-    test_scores = score_bias_models(spark, folder).where(F.col("model") < 7)
-    t7 = biases.rmse(tuned.model(7).predict(test_rows(spark, folder), cold="null"))
-    v7 = biases.rmse(tuned.model(7).predict(validation_rows(spark, folder), cold="zero"))
-    rows = (
-        test_scores.select("model", F.lit("test").alias("split"), "rmse")
-        .unionByName(t7.select(F.lit(7).alias("model"), F.lit("test").alias("split"), "rmse"))
-        .unionByName(v7.select(F.lit(7).alias("model"), F.lit("validation").alias("split"), "rmse"))
+    test_scores = score_bias_models(spark, folder, lam)
+    v7 = biases.rmse(fitted(spark, folder, lam).model(7).predict(validation_rows(spark, folder), cold="zero"))
+    rows = test_scores.select("model", F.lit("test").alias("split"), "rmse").unionByName(
+        v7.select(F.lit(7).alias("model"), F.lit("validation").alias("split"), "rmse")
     )
+    rows = workspace.store(rows, "leaderboard_scores")
     parents = spark.createDataFrame(
         [(1, "test", 0), (2, "test", 1), (3, "test", 2), (4, "test", 3), (5, "test", 3), (6, "test", 3), (7, "test", 3)],
         "model int, split string, parent int",

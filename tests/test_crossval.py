@@ -6,7 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from ratingkit.operators import crossval, splits
+from ratingkit.operators import biases, crossval, splits
+from ratingkit.plans import models
 
 
 def test_nothing_stored_grows_with_the_users(spark):
@@ -67,3 +68,13 @@ def test_folds_read_users_where_they_lie(spark):
         assert [(r.lam, r.n) for r in found] == [(r.lam, r.n) for r in by_joins] and len(found) == 2
         assert all(math.isclose(a.rmse, b.rmse, rel_tol=1e-9) for a, b in zip(found, by_joins))
     assert plans and not any("Join" in plan or "FlatMapGroups" in plan for plan in plans)
+
+
+def test_leaderboard_scores_the_tuned_model_from_one_fit(spark, small_dir, monkeypatch):
+    fitted, penalties = models.fitted, []
+    expected = biases.rmse(fitted(spark, small_dir, 6.0).model(7).predict(models.test_rows(spark, small_dir))).first().rmse
+    monkeypatch.setattr(models, "best_penalty", lambda spark, folder: 6.0)
+    monkeypatch.setattr(models, "fitted", lambda spark, folder, lam=models.LAM: penalties.append(lam) or fitted(spark, folder, lam))
+    board = {(row.split, row.model): row.rmse for row in models.model_leaderboard(spark, small_dir).collect()}
+    assert len(board) == 9 and abs(board["test", 7] - expected) < 1e-12
+    assert set(penalties) == {6.0}
